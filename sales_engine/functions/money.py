@@ -32,6 +32,13 @@ def money_sum(amount: Column) -> Column:
     return F.when(n_inexact > 0, F.sum(amount)).otherwise(F.sum(exact).cast("double"))
 
 
+def money_sum_over(amount: Column, window) -> Column:
+    """``money_sum`` as a window aggregate over ``window``."""
+    exact = amount.try_cast(_EXACT)
+    n_inexact = F.count_if(amount.isNotNull() & exact.isNull()).over(window)
+    return F.when(n_inexact > 0, F.sum(amount).over(window)).otherwise(F.sum(exact).over(window).cast("double"))
+
+
 def numeric_sum(amount: Column, empty: float | None = 0.0) -> Column:
     """Sum of the numeric values (nulls and NaN skipped); ``empty`` when there are none."""
     total = money_sum(numeric(amount))

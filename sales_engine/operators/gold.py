@@ -78,7 +78,7 @@ def country_share(silver: DataFrame) -> DataFrame:
     gathers rows into one task.
     """
     by_country = revenue_by_country(silver)
-    total = by_country.agg(F.sum("total_depense")).scalar()
+    total = by_country.agg(money_sum(F.col("total_depense"))).scalar()
     share = F.when(total != 0, F.col("total_depense") / total)
     return by_country.select("pays", "total_depense", share.alias("share"))
 

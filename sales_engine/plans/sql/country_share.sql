@@ -13,4 +13,4 @@ WITH silver AS (
   GROUP BY client_id, client_nom, pays, segment, jour
 ),
 c AS (SELECT pays, coalesce(sum(try_cast(total_depense AS DECIMAL(18,6))) FILTER (WHERE NOT isnan(total_depense))::DOUBLE, 0.0) AS total_depense FROM silver WHERE pays IS NOT NULL GROUP BY pays)
-SELECT pays, total_depense, CASE WHEN (SELECT sum(total_depense) FROM c) <> 0 THEN total_depense / (SELECT sum(total_depense) FROM c) END AS share FROM c
+SELECT pays, total_depense, CASE WHEN (SELECT sum(try_cast(total_depense AS DECIMAL(18,6)))::DOUBLE FROM c) <> 0 THEN total_depense / (SELECT sum(try_cast(total_depense AS DECIMAL(18,6)))::DOUBLE FROM c) END AS share FROM c

@@ -44,14 +44,29 @@ def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return df.select(*BRONZE_SCHEMA.names)
 
 
-def read_silver(spark: SparkSession, path: str, fmt: str = "parquet", merge_schema: bool = True) -> DataFrame:
+def _load_text_day(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """Load a table whose ``jour`` may be a partition column, keeping ``jour`` as text.
+
+    Partition discovery would read day keys back as dates; the table is read again
+    with the discovered schema, ``jour`` forced to STRING.
+    """
+    reader = spark.read.format(fmt)
+    if fmt == "parquet":
+        reader = reader.option("mergeSchema", "true")
+    df = reader.load(path)
+    if fmt == "delta" or "jour" not in df.columns or df.schema["jour"].dataType == T.StringType():
+        return df
+    schema = T.StructType(
+        [T.StructField(f.name, T.StringType(), True) if f.name == "jour" else f for f in df.schema.fields]
+    )
+    return spark.read.format(fmt).schema(schema).load(path)
+
+
+def read_silver(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The latest Silver at ``path`` with its stored columns; an empty Silver-shaped frame
     when the location does not exist. Any other read failure raises."""
     try:
-        reader = spark.read.format(fmt)
-        if fmt == "parquet" and merge_schema:
-            reader = reader.option("mergeSchema", "true")
-        df = reader.load(path)
+        df = _load_text_day(spark, path, fmt)
     except AnalysisException as err:
         if _missing(err):
             return spark.createDataFrame([], SILVER_SCHEMA)
@@ -65,10 +80,7 @@ def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.Str
     if not path_exists(spark, path):
         return None
     try:
-        reader = spark.read.format(fmt)
-        if fmt == "parquet":
-            reader = reader.option("mergeSchema", "true")
-        df = reader.load(path)
+        df = _load_text_day(spark, path, fmt)
     except AnalysisException as err:
         if _missing(err) or err.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
