@@ -68,65 +68,64 @@ def bronze_from_records(records: DataFrame, clock: Column | datetime | None = No
 # --- validation -------------------------------------------------------------
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
-_NUMBER_KINDS = ("BIGINT", "DOUBLE")
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def validation_reason(records: DataFrame) -> Column:
-    """The first rule a record breaks, or null for a valid sale record.
+def classify_records(records: DataFrame) -> DataFrame:
+    """Records with a ``reason`` column: the first rule the record breaks, null when valid.
 
     'null_payload'; 'not_utf8'; 'not_json_object' (not one JSON object); 'missing_field'
     (a wire key absent, names case-sensitive, JSON null allowed); 'bad_field' (a value of
     the wrong kind: whole numbers within INT range for ids and quantity, a finite number
     for the amount, strings for text); 'bad_day' (null sale time, or its first 10
     characters not a real YYYY-MM-DD date).
+
+    Each payload is parsed once as a map (to tell objects from other JSON) and once
+    with every wire field typed VARIANT, which keeps the JSON kind of each value
+    (absent, null, whole number, fraction, string...). The steps are separate
+    projections so that the parses are not repeated inside each rule.
     """
-    text = decode_payload(F.col("value"))
-    as_map = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
+    cols = records.columns
     raw_schema = T.StructType([T.StructField(c, T.VariantType(), True) for c in SALE_COLUMNS])
-    raw = F.from_json(text, raw_schema)
-
-    def field(c: str) -> Column:
-        return raw[c]
+    text = records.select(*cols, decode_payload(F.col("value")).alias("_text"))
+    parsed = text.select(
+        *cols,
+        F.from_json(F.col("_text"), T.MapType(T.StringType(), T.StringType())).isNotNull().alias("_is_object"),
+        F.from_json(F.col("_text"), raw_schema).alias("_raw"),
+    )
+    kinds = parsed.select(
+        *cols,
+        "_is_object",
+        *[F.schema_of_variant(F.col("_raw")[c]).alias(f"_k_{c}") for c in SALE_COLUMNS],
+        F.try_variant_get(F.col("_raw")["montant"], "$", "double").alias("_amount"),
+        F.try_variant_get(F.col("_raw")["timestamp"], "$", "string").alias("_time"),
+        *[F.try_variant_get(F.col("_raw")[c], "$", "bigint").alias(f"_i_{c}") for c in INT_FIELDS],
+    )
 
     missing = F.lit(False)
-    for c in SALE_COLUMNS:
-        missing = missing | field(c).isNull()
-
     bad = F.lit(False)
     for c in SALE_COLUMNS:
-        v = field(c)
-        kind = _kind(v)
+        kind = F.col(f"_k_{c}")
+        missing = missing | kind.isNull()
         if c in INT_FIELDS:
-            as_int = F.try_variant_get(v, "$", "bigint")
-            ok = (kind == "BIGINT") & as_int.between(*_INT_RANGE)
+            ok = (kind == "BIGINT") & F.col(f"_i_{c}").between(*_INT_RANGE)
         elif c == "montant":
-            as_double = F.try_variant_get(v, "$", "double")
-            numeric_kind = kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
-            ok = numeric_kind & ~F.isnan(as_double) & (F.abs(as_double) < float("inf"))
+            amount = F.col("_amount")
+            numeric_kind = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+            ok = numeric_kind & ~F.isnan(amount) & (F.abs(amount) < float("inf"))
         else:
             ok = kind == "STRING"
         bad = bad | ((kind != "VOID") & ~F.coalesce(ok, F.lit(False)))
+    bad_day = (F.col("_k_timestamp") == "VOID") | valid_day(day_key(F.col("_time"))).isNull()
 
-    sale_time = F.try_variant_get(field("timestamp"), "$", "string")
-    bad_day = (_kind(field("timestamp")) == "VOID") | valid_day(day_key(sale_time)).isNull()
-
-    return (
+    reason = (
         F.when(F.col("value").isNull(), "null_payload")
         .when(~is_utf8(F.col("value")), "not_utf8")
-        .when(as_map.isNull(), "not_json_object")
+        .when(~F.col("_is_object"), "not_json_object")
         .when(missing, "missing_field")
         .when(bad, "bad_field")
         .when(bad_day, "bad_day")
     )
-
-
-def classify_records(records: DataFrame) -> DataFrame:
-    """Records with a ``reason`` column (null when the record is a valid sale)."""
-    return records.withColumn("reason", validation_reason(records))
+    return kinds.select(*cols, reason.alias("reason"))
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
