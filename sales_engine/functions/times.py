@@ -59,7 +59,7 @@ def zoneless_instant_utc(sale_time: Column) -> Column:
         secs,
         F.lit("UTC"),
     )
-    return F.when(sale_time.rlike(_LOCAL_TIME), ts)
+    return F.when(sale_time.rlike(_LOCAL_TIME) & (part(6).cast("int") < 60), ts)
 
 
 def utc_date_of(instant: Column) -> Column:
