@@ -79,22 +79,25 @@ def classify_records(records: DataFrame) -> DataFrame:
     for the amount, strings for text); 'bad_day' (null sale time, or its first 10
     characters not a real YYYY-MM-DD date).
 
-    Each payload is parsed once as a map (to tell objects from other JSON) and once
-    with every wire field typed VARIANT, which keeps the JSON kind of each value
-    (absent, null, whole number, fraction, string...). The steps are separate
-    projections so that the parses are not repeated inside each rule.
+    Each payload is parsed once with every wire field typed VARIANT, which keeps the
+    JSON kind of each value (absent, null, whole number, fraction, string...). Only
+    payloads where every field is absent are parsed again as a map, to tell objects
+    from other JSON. The steps are separate projections so that the parses are not
+    repeated inside each rule.
     """
     cols = records.columns
     raw_schema = T.StructType([T.StructField(c, T.VariantType(), True) for c in SALE_COLUMNS])
     text = records.select(*cols, decode_payload(F.col("value")).alias("_text"))
-    parsed = text.select(
-        *cols,
-        F.from_json(F.col("_text"), T.MapType(T.StringType(), T.StringType())).isNotNull().alias("_is_object"),
-        F.from_json(F.col("_text"), raw_schema).alias("_raw"),
-    )
+    parsed = text.select(*cols, "_text", F.from_json(F.col("_text"), raw_schema).alias("_raw"))
+    # Non-objects parse to all-absent fields; only then is a second, map parse needed to
+    # tell them from objects that merely lack every wire key.
+    all_absent = F.lit(True)
+    for c in SALE_COLUMNS:
+        all_absent = all_absent & F.col("_raw")[c].isNull()
+    as_map = F.from_json(F.col("_text"), T.MapType(T.StringType(), T.StringType()))
     kinds = parsed.select(
         *cols,
-        "_is_object",
+        F.when(all_absent, as_map.isNotNull()).otherwise(F.lit(True)).alias("_is_object"),
         *[F.schema_of_variant(F.col("_raw")[c]).alias(f"_k_{c}") for c in SALE_COLUMNS],
         F.try_variant_get(F.col("_raw")["montant"], "$", "double").alias("_amount"),
         F.try_variant_get(F.col("_raw")["timestamp"], "$", "string").alias("_time"),

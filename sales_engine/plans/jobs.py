@@ -38,6 +38,11 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.read_records(spark, table_path(tables_dir, "messages_ventes"))
 
 
+def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records spread over the cores for CPU-bound parsing (see ``topic.spread``)."""
+    return topic.spread(records(spark, tables_dir))
+
+
 def record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.read_records(spark, table_path(tables_dir, "messages_ventes"), stream=True)
 
@@ -55,20 +60,20 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.decode_payloads(records(spark, tables_dir))
+    return messages.decode_payloads(parsed_records(spark, tables_dir))
 
 
 def parse_sale_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.parse_sales(records(spark, tables_dir))
+    return messages.parse_sales(parsed_records(spark, tables_dir))
 
 
 def bronze_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.to_bronze(messages.parse_sales(records(spark, tables_dir)), messages.INGESTION_CLOCK)
+    return messages.to_bronze(messages.parse_sales(parsed_records(spark, tables_dir)), messages.INGESTION_CLOCK)
 
 
 def flagship_top_customer_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw topic records: the ten customer-days with the highest spend."""
-    return gold.top_customer_days(rollup(messages.bronze_from_records(records(spark, tables_dir))))
+    return gold.top_customer_days(rollup(messages.bronze_from_records(parsed_records(spark, tables_dir))))
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +93,7 @@ def dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redelivered_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.redelivered_payloads(records(spark, tables_dir))
+    return messages.redelivered_payloads(parsed_records(spark, tables_dir))
 
 
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +101,7 @@ def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.late_sales_by_day(records(spark, tables_dir))
+    return messages.late_sales_by_day(parsed_records(spark, tables_dir))
 
 
 # --- Bronze and Silver ------------------------------------------------------
@@ -354,7 +359,7 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All Bronze rows plus every topic record parsed with its day key."""
     cols = ["client_id", "jour", "montant"]
-    topic_rows = messages.bronze_from_records(records(spark, tables_dir), messages.INGESTION_CLOCK)
+    topic_rows = messages.bronze_from_records(parsed_records(spark, tables_dir), messages.INGESTION_CLOCK)
     return bronze(spark, tables_dir).select(*cols).unionByName(topic_rows.select(*cols))
 
 

@@ -47,6 +47,20 @@ def read_records(
     return reader.format(fmt).schema(RECORD_SCHEMA).options(**opts).load(path)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than the cluster has cores.
+
+    JSON parsing and validation are CPU-bound per record; a small topic export in one
+    Parquet row group would otherwise be parsed by one task. Inputs already split into
+    at least ``min_partitions`` (default: the default parallelism) pass unchanged, so a
+    large landing never pays for the extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def publish(
     messages: DataFrame,
     path: str | None = None,
