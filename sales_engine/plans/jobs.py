@@ -9,18 +9,18 @@ shared ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_engine.operators import analytics, approx, customers, gold, messages, quality, sales
+from sales_engine.operators import analytics, approx, churn, customers, gold, messages, quality, sales
 from sales_engine.operators.silver import customer_daily as rollup
 from sales_engine.plans import pipelines
+from sales_engine.schemas import LINE_SCHEMA
 from sales_engine.session import new_work_dir
 from sales_engine.sources import tables, topic
 from sales_engine.streaming import ingest as ingestion
 from sales_engine.streaming import rollups
+from sales_engine.streaming.sinks import append_partitioned, start_batches
 
 BRONZE_DAY_RANGE = ("2026-02-23", "2026-03-01")
 BACKFILL_SPAN = 1000
@@ -368,8 +368,6 @@ def churn_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sales_engine.operators import churn
-
     features = churn_features(spark, tables_dir)
     model = churn.train(features, load(spark, tables_dir, "etiquettes_churn"))
     return model.scores
@@ -429,29 +427,18 @@ def stream_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spend_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "alerts")
     rollups.spend_threshold_alerts(record_stream(spark, tables_dir), f"{work}/alerts", f"{work}/checkpoint", available_now=True).awaitTermination()
-    from sales_engine.session import has_data_files
-
-    if not has_data_files(spark, f"{work}/alerts"):
-        return spark.createDataFrame([], "client_id INT, jour STRING, alert_spend DOUBLE")
-    return spark.read.parquet(f"{work}/alerts")
+    return rollups.read_alerts(spark, f"{work}/alerts")
 
 
 def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sales_engine.schemas import LINE_SCHEMA
-    from sales_engine.sources.topic import _file_source
-
-    path, opts = _file_source(spark, table_path(tables_dir, "lignes_commande"))
-    return spark.readStream.schema(LINE_SCHEMA).options(**opts).parquet(path)
+    return topic.read_table_stream(spark, table_path(tables_dir, "lignes_commande"), LINE_SCHEMA)
 
 
 def stream_enrich_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich and price order lines as they stream in, against the static dimensions."""
     work = new_work_dir(spark, "enrich-stream")
     events = sales.build_sales(_line_stream(spark, tables_dir), load(spark, tables_dir, "comptes_clients"), load(spark, tables_dir, "produits"))
-    from sales_engine.streaming.ingest import _start
-    from sales_engine.streaming.sinks import append_partitioned
-
-    _start(events, append_partitioned(f"{work}/events"), f"{work}/checkpoint", True, None, None).awaitTermination()
+    start_batches(events, append_partitioned(f"{work}/events"), f"{work}/checkpoint", available_now=True).awaitTermination()
     return pipelines.read_events(spark, f"{work}/events")
 
 
@@ -459,12 +446,11 @@ def publish_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish one message per order line as lines stream in; read the topic back parsed."""
     work = new_work_dir(spark, "publish-stream")
     events = sales.build_sales(_line_stream(spark, tables_dir), load(spark, tables_dir, "comptes_clients"), load(spark, tables_dir, "produits"))
-    from sales_engine.streaming.ingest import _start
 
     def write(batch: DataFrame, batch_id: int) -> None:
         topic.publish(sales.encode_sales(batch), f"{work}/topic")
 
-    _start(events, write, f"{work}/checkpoint", True, None, None).awaitTermination()
+    start_batches(events, write, f"{work}/checkpoint", available_now=True).awaitTermination()
     return pipelines.read_published(spark, f"{work}/topic")
 
 
@@ -475,5 +461,3 @@ def backfill_topic_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipelines.backfill(spark, table_path(tables_dir, "messages_ventes"), ranges, f"{work}/bronze", f"{work}/checkpoint")
     return tables.read_bronze(spark, f"{work}/bronze")
 
-
-CUTOFF = date(2026, 3, 30)

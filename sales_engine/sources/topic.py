@@ -47,6 +47,12 @@ def read_records(
     return reader.format(fmt).schema(RECORD_SCHEMA).options(**opts).load(path)
 
 
+def read_table_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Stream the files of a table location (a folder, or a single landed file) with a fixed schema."""
+    base, extra = _file_source(spark, path)
+    return spark.readStream.format(fmt).schema(schema).options(**{**extra, **(options or {})}).load(base)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a batch input that arrives in fewer partitions than the cluster has cores.
 

@@ -18,26 +18,13 @@ from sales_engine.operators.messages import (
     valid_records,
 )
 from sales_engine.session import has_data_files
-from sales_engine.streaming.sinks import append_partitioned, checkpoint_used, once_per_batch
+from sales_engine.streaming.sinks import append_partitioned, checkpoint_used, start_batches
 
 
 class SinkCheckpointMismatch(RuntimeError):
     """A used table paired with a new checkpoint would re-ingest from the start."""
 
 
-def _start(stream: DataFrame, batch_writer, checkpoint: str, available_now: bool, processing_time: str | None, name: str | None):
-    writer = stream.writeStream.foreachBatch(once_per_batch(checkpoint, batch_writer)).option(
-        "checkpointLocation", checkpoint
-    )
-    if name:
-        writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
 def guard_sink(spark: SparkSession, table: str, checkpoint: str, allow_existing: bool) -> None:
     """Refuse a table that already holds data with a checkpoint that has none, unless the
     caller says the table's rows come from elsewhere (``allow_existing``)."""
@@ -74,7 +61,14 @@ def ingest(
     if dedupe_positions:
         records = records.dropDuplicates(["topic", "partition", "offset"])
     bronze = bronze_from_records(records, clock)
-    return _start(bronze, append_partitioned(bronze_path, ["jour"], fmt), checkpoint, available_now, processing_time, name)
+    return start_batches(
+        bronze,
+        append_partitioned(bronze_path, ["jour"], fmt),
+        checkpoint,
+        available_now=available_now,
+        processing_time=processing_time,
+        name=name,
+    )
 
 
 def ingest_with_quarantine(
@@ -106,4 +100,4 @@ def ingest_with_quarantine(
         finally:
             batch.unpersist()
 
-    return _start(classified, write, checkpoint, available_now, processing_time, None)
+    return start_batches(classified, write, checkpoint, available_now=available_now, processing_time=processing_time)

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sales_engine.session import _fs, path_exists, touch
 
@@ -39,6 +40,35 @@ def once_per_batch(checkpoint: str, write: Callable[[DataFrame, int], None]) ->
     return run
 
 
+def start_batches(
+    stream: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    *,
+    output_mode: str = "append",
+    available_now: bool = False,
+    processing_time: str | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Start ``stream`` with ``write`` run once per micro-batch (see ``once_per_batch``).
+
+    ``available_now`` drains what is there and stops; otherwise the query runs until
+    stopped, every ``processing_time`` if given.
+    """
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(once_per_batch(checkpoint, write))
+        .option("checkpointLocation", checkpoint)
+    )
+    if name:
+        writer = writer.queryName(name)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def append_partitioned(path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A batch writer that appends the batch to ``path``, partitioned by ``partition_by``."""
 
@@ -67,8 +97,6 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], fmt: str = "par
     The window is partitioned by the full key, one group per customer-day or hour,
     so no group is large.
     """
-    from pyspark.sql import Window
-
     versions = spark.read.format(fmt).load(path)
     w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
     return versions.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", "_batch")
