@@ -80,3 +80,78 @@ def test_alerts_once_per_pair(spark, sf0001):
     expected = {(r.client_id, r.jour) for r in final.where(F.col("spend") >= 5000.0).collect()}
     got = [(r.client_id, r.jour) for r in alerts.collect()]
     assert len(got) == len(set(got)) and set(got) == expected
+
+
+@pytest.fixture(scope="module")
+def landed(spark, sf0001):
+    """The topic landed as one file per topic partition, streamed one file per batch."""
+    from sales_engine.plans import jobs
+    from sales_engine.session import new_work_dir
+
+    path = f"{new_work_dir(spark, 'landed')}/topic"
+    recs = jobs.records(spark, sf0001)
+    for p in sorted(r.partition for r in recs.select("partition").distinct().collect()):
+        recs.where(F.col("partition") == p).coalesce(1).write.mode("append").parquet(path)
+    return path
+
+
+def _batches(spark, path):
+    return read_records(spark, path, stream=True, options={"maxFilesPerTrigger": "1"})
+
+
+def test_multi_batch_results_equal_batch(spark, sf0001, landed, work):
+    from sales_engine.functions import numeric_sum
+    from sales_engine.operators.messages import bronze_from_records
+    from sales_engine.operators.silver import customer_daily
+    from sales_engine.plans import jobs
+    from sales_engine.streaming import rollups
+
+    from helpers import multiset
+
+    batch_bronze = bronze_from_records(jobs.records(spark, sf0001))
+
+    q = ingest(_batches(spark, landed), f"{work}/bronze", f"{work}/ck-bronze", available_now=True)
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 2
+    assert multiset(read_bronze(spark, f"{work}/bronze").drop("date_ingestion").collect()) == multiset(batch_bronze.drop("date_ingestion").collect())
+
+    rollups.stream_customer_daily(_batches(spark, landed), f"{work}/silver", f"{work}/ck-silver", available_now=True).awaitTermination()
+    assert multiset(rollups.read_stream_silver(spark, f"{work}/silver").collect()) == multiset(customer_daily(batch_bronze).collect())
+
+    rollups.stream_daily_kpis(_batches(spark, landed), f"{work}/daily", f"{work}/ck-daily", available_now=True).awaitTermination()
+    expected = batch_bronze.groupBy("jour").agg(numeric_sum(F.col("montant")).alias("revenue"), F.count(F.lit(1)).alias("volume"))
+    got = rollups.read_daily_kpis(spark, f"{work}/daily").select("jour", "revenue", "volume")
+    assert multiset(got.collect()) == multiset(expected.collect())
+
+    rollups.stream_hourly_revenue(_batches(spark, landed), f"{work}/hourly", f"{work}/ck-hourly", available_now=True).awaitTermination()
+    hourly = rollups.read_hourly_revenue(spark, f"{work}/hourly")
+    assert hourly.agg(F.sum("n_sales")).collect()[0][0] == batch_bronze.where(rollups.hour_start(F.col("timestamp")).isNotNull()).count()
+
+    rollups.spend_threshold_alerts(_batches(spark, landed), f"{work}/alerts", f"{work}/ck-alerts", threshold=300.0, available_now=True).awaitTermination()
+    alerts = rollups.read_alerts(spark, f"{work}/alerts").collect()
+    final = batch_bronze.where(F.col("client_id").isNotNull() & F.col("jour").isNotNull()).groupBy("client_id", "jour").agg(numeric_sum(F.col("montant")).alias("spend"))
+    finals = {(r.client_id, r.jour): r.spend for r in final.collect()}
+    keys = [(a.client_id, a.jour) for a in alerts]
+    assert len(keys) == len(set(keys))
+    assert set(keys) == {k for k, v in finals.items() if v >= 300.0}
+    for a in alerts:
+        assert 300.0 <= a.alert_spend <= finals[(a.client_id, a.jour)] + 1e-9
+
+
+def test_stream_dedupe_across_batches(spark, sf0001, work):
+    from sales_engine.operators.messages import bronze_from_records, dedupe_records
+    from sales_engine.plans import jobs
+
+    from helpers import multiset
+
+    recs = jobs.records(spark, sf0001)
+    topic = f"{work}/topic"
+    for p in sorted(r.partition for r in recs.select("partition").distinct().collect()):
+        recs.where(F.col("partition") == p).coalesce(1).write.mode("append").parquet(topic)
+    # A later landing delivers every record again, at the same topic positions.
+    recs.coalesce(1).write.mode("append").parquet(topic)
+    q = ingest(_batches(spark, topic), f"{work}/bronze", f"{work}/ck", available_now=True, dedupe_positions=True)
+    q.awaitTermination()
+    got = read_bronze(spark, f"{work}/bronze").drop("date_ingestion")
+    expected = bronze_from_records(dedupe_records(recs)).drop("date_ingestion")
+    assert multiset(got.collect()) == multiset(expected.collect())
