@@ -161,13 +161,26 @@ def redelivered_payloads(records: DataFrame) -> DataFrame:
 
     Only payloads that parse to at least one non-null field count. Exact repeats of
     one position count once.
+
+    Two passes keep the shuffle small: first a 64-bit hash of each payload is grouped
+    with its positions (a few bytes per record, no parsing); then only records whose
+    hash occurs at two or more positions are parsed and grouped on their exact bytes,
+    so hash collisions never merge different payloads.
     """
-    parsed = records.select(
-        "value",
-        "partition",
-        "offset",
-        "timestamp",
-        parse_sale(decode_payload(F.col("value"))).alias("sale"),
+    hashed = records.where(F.col("value").isNotNull()).select(
+        F.xxhash64("value").alias("_h"), "value", "partition", "offset", "timestamp"
+    )
+    repeated = (
+        hashed.select("_h", "partition", "offset")
+        .distinct()
+        .groupBy("_h")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_h")
+    )
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    parsed = candidates.select(
+        "value", "partition", "offset", "timestamp", parse_sale(decode_payload(F.col("value"))).alias("sale")
     )
     any_field = F.lit(False)
     for c in SALE_COLUMNS:

@@ -59,3 +59,28 @@ def test_publish_and_read_back(spark, work):
     back = pipelines.read_published(spark, f"{work}/topic")
     assert back.count() == 5
     assert back.where(F.col("produit_nom") == "Livre « L'été »").count() == 2
+
+
+def test_lines_to_kpis_counts_every_line(spark, sf0001):
+    from sales_engine.functions import numeric_sum
+    from sales_engine.plans import jobs
+
+    k = jobs.lines_to_kpis(spark, sf0001).collect()[0]
+    assert k.volume == jobs.load(spark, sf0001, "lignes_commande").count()
+    priced = jobs.price_lines(spark, sf0001).agg(numeric_sum(F.col("montant"))).collect()[0][0]
+    assert k.revenue == priced
+
+
+def test_published_messages_equal_sale_events(spark, sf0001):
+    from sales_engine.plans import jobs
+    from sales_engine.schemas import SALE_SCHEMA
+
+    from helpers import multiset
+
+    events = jobs.sale_events(spark, sf0001)
+    as_wire = events.select(
+        *[F.when(F.col(c).between(-(2**31), 2**31 - 1), F.col(c)).cast("int").alias(c) if c in ("vente_id", "client_id", "produit_id") else F.col(c) for c in SALE_SCHEMA.names]
+    )
+    assert multiset(jobs.publish_sales(spark, sf0001).collect()) == multiset(as_wire.collect())
+    assert multiset(jobs.publish_sales_stream(spark, sf0001).collect()) == multiset(as_wire.collect())
+    assert multiset(jobs.stream_enrich_lines(spark, sf0001).collect()) == multiset(events.collect())
