@@ -63,3 +63,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, jpath = _fs(spark, path)
     fs.create(jpath, True).close()
+
+
+def remove_file(spark: SparkSession, path: str) -> None:
+    """Delete one file that this process created (never a folder)."""
+    fs, jpath = _fs(spark, path)
+    if fs.isFile(jpath):
+        fs.delete(jpath, False)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sales_engine.session import _fs, path_exists, touch
+from sales_engine.session import _fs, path_exists, remove_file, touch
 
 
 def checkpoint_used(spark: SparkSession, checkpoint: str) -> bool:
@@ -26,8 +26,17 @@ def checkpoint_used(spark: SparkSession, checkpoint: str) -> bool:
     return len(fs.listStatus(jpath)) > 0
 
 
+MARKERS_KEPT = 100
+
+
 def once_per_batch(checkpoint: str, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a batch writer so each batch id is written at most once for this checkpoint."""
+    """Wrap a batch writer so each batch id is written at most once for this checkpoint.
+
+    Spark replays only the last uncommitted batch, so old markers are never read
+    again; each run removes the markers it wrote itself beyond the last
+    ``MARKERS_KEPT``.
+    """
+    written: list[str] = []
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -36,6 +45,9 @@ def once_per_batch(checkpoint: str, write: Callable[[DataFrame, int], None]) ->
             return
         write(batch, batch_id)
         touch(spark, marker)
+        written.append(marker)
+        while len(written) > MARKERS_KEPT:
+            remove_file(spark, written.pop(0))
 
     return run
 

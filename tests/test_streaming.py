@@ -155,3 +155,17 @@ def test_stream_dedupe_across_batches(spark, sf0001, work):
     got = read_bronze(spark, f"{work}/bronze").drop("date_ingestion")
     expected = bronze_from_records(dedupe_records(recs)).drop("date_ingestion")
     assert multiset(got.collect()) == multiset(expected.collect())
+
+
+def test_markers_are_bounded(spark, work, monkeypatch):
+    from sales_engine.streaming import sinks
+
+    monkeypatch.setattr(sinks, "MARKERS_KEPT", 2)
+    topic, bronze, ck = f"{work}/topic", f"{work}/bronze", f"{work}/ck"
+    for i in range(4):
+        records_from_texts(spark, [_msg(i, "2026-03-05")], start_offset=i).write.mode("append").parquet(topic)
+    q = ingest(read_records(spark, topic, stream=True, options={"maxFilesPerTrigger": "1"}), bronze, ck, available_now=True)
+    q.awaitTermination()
+    assert read_bronze(spark, bronze).count() == 4
+    fs, path = sinks._fs(spark, f"{ck}/batch_commits")
+    assert len(fs.listStatus(path)) == 2
