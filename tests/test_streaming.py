@@ -112,7 +112,10 @@ def test_multi_batch_results_equal_batch(spark, sf0001, landed, work):
 
     q = ingest(_batches(spark, landed), f"{work}/bronze", f"{work}/ck-bronze", available_now=True)
     q.awaitTermination()
-    assert len(q.recentProgress) >= 2
+    batches = [p for p in q.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) >= 2
+    stamps = read_bronze(spark, f"{work}/bronze").select("date_ingestion").distinct().count()
+    assert stamps == len(batches)
     assert multiset(read_bronze(spark, f"{work}/bronze").drop("date_ingestion").collect()) == multiset(batch_bronze.drop("date_ingestion").collect())
 
     rollups.stream_customer_daily(_batches(spark, landed), f"{work}/silver", f"{work}/ck-silver", available_now=True).awaitTermination()
