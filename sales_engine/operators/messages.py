@@ -41,21 +41,25 @@ def parse_sales(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return parsed.select(*[F.col("sale")[c].alias(c) for c in SALE_COLUMNS], *[f"record_{c}" for c in keep or []])
 
 
+def ingestion_stamp(clock: Column | datetime | None = None) -> Column:
+    """The ingestion time: ``current_timestamp()`` (fixed per micro-batch in a stream),
+    or the given timestamp or column, to make rows reproducible."""
+    if clock is None:
+        return F.current_timestamp()
+    if isinstance(clock, datetime):
+        return F.lit(clock).cast("timestamp")
+    return clock
+
+
 def to_bronze(sales: DataFrame, clock: Column | datetime | None = None) -> DataFrame:
     """Bronze rows: the sale columns unchanged, ``date_ingestion`` and the day key ``jour``.
 
     ``clock`` defaults to ``current_timestamp()``, which a streaming query fixes per
     micro-batch; pass a timestamp to make the rows reproducible.
     """
-    if clock is None:
-        stamp = F.current_timestamp()
-    elif isinstance(clock, datetime):
-        stamp = F.lit(clock).cast("timestamp")
-    else:
-        stamp = clock
     return sales.select(
         *[F.col(c) for c in SALE_COLUMNS],
-        stamp.alias("date_ingestion"),
+        ingestion_stamp(clock).alias("date_ingestion"),
         day_key(F.col("timestamp")).alias("jour"),
     )
 

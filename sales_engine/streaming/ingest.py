@@ -5,13 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sales_engine.operators.messages import (
     bronze_from_records,
     classify_records,
+    ingestion_stamp,
     parse_sales,
     quarantine_rows,
     to_bronze,
@@ -88,8 +88,7 @@ def ingest_with_quarantine(
     spark = records.sparkSession
     guard_sink(spark, bronze_path, checkpoint, allow_existing)
     guard_sink(spark, quarantine_path, checkpoint, allow_existing)
-    stamp = F.current_timestamp() if clock is None else (F.lit(clock).cast("timestamp") if isinstance(clock, datetime) else clock)
-    classified = classify_records(records).withColumn("_stamp", stamp)
+    classified = classify_records(records).withColumn("_stamp", ingestion_stamp(clock))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
