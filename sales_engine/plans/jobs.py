@@ -408,6 +408,13 @@ def stream_customer_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.read_stream_silver(spark, f"{work}/silver")
 
 
+def stream_silver_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the live Silver from the topic, then compact its versions into a plain table."""
+    work = new_work_dir(spark, "stream-silver-compact")
+    rollups.stream_customer_daily(record_stream(spark, tables_dir), f"{work}/versions", f"{work}/checkpoint", available_now=True).awaitTermination()
+    return rollups.compact_stream_silver(spark, f"{work}/versions", f"{work}/silver")
+
+
 def stream_top_customer_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.top_customer_days(stream_customer_daily(spark, tables_dir))
 

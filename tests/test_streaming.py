@@ -172,3 +172,15 @@ def test_markers_are_bounded(spark, work, monkeypatch):
     assert read_bronze(spark, bronze).count() == 4
     fs, path = sinks._fs(spark, f"{ck}/batch_commits")
     assert len(fs.listStatus(path)) == 2
+
+
+def test_compacted_stream_silver_equals_rollup(spark, sf0001):
+    from sales_engine.operators.messages import bronze_from_records
+    from sales_engine.operators.silver import customer_daily
+    from sales_engine.plans import jobs
+
+    from helpers import multiset
+
+    got = jobs.stream_silver_compaction(spark, sf0001)
+    assert got.columns == customer_daily(bronze_from_records(jobs.records(spark, sf0001))).columns
+    assert multiset(got.collect()) == multiset(customer_daily(bronze_from_records(jobs.records(spark, sf0001))).collect())
