@@ -34,12 +34,16 @@ def read_records(
     """Topic records as a batch or streaming DataFrame.
 
     Kafka starts from the earliest retained record unless ``startingOffsets`` says
-    otherwise. Folder sources are read with the fixed record schema, never inferred.
+    otherwise, and its offset ranges are split over at least as many tasks as the
+    cluster has cores. Folder sources are read with the fixed record schema, never
+    inferred.
     """
     opts = dict(options or {})
     reader = spark.readStream if stream else spark.read
     if fmt == "kafka":
         opts.setdefault("startingOffsets", "earliest")
+        # Split offset ranges so parsing is not limited to one task per topic partition.
+        opts.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
         return reader.format("kafka").options(**opts).load()
     if stream:
         path, extra = _file_source(spark, path)
