@@ -20,7 +20,7 @@ from sales_engine.functions import (
     utc_date_of,
     valid_day,
 )
-from sales_engine.schemas import INT_FIELDS, SALE_COLUMNS, TEXT_FIELDS
+from sales_engine.schemas import INT_FIELDS, SALE_COLUMNS
 
 INGESTION_CLOCK = datetime(2026, 3, 30, tzinfo=timezone.utc)
 

@@ -6,7 +6,6 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from sales_engine.operators.messages import classify_records, decode_payloads, parse_sales
 
