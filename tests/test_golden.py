@@ -126,3 +126,23 @@ def test_silver_independent_of_partitioning(spark):
     b = customer_daily(bronze_from_records(recs.repartition(7, "offset"))).collect()
     assert multiset(a) == multiset(b)
     assert sum(r.nb_achats for r in a) == 40
+
+
+def test_shares_sum_to_one(spark, sf0001):
+    from sales_engine.plans import jobs
+
+    shares = [r.share for r in jobs.country_share(spark, sf0001).collect()]
+    assert shares and abs(sum(shares) - 1.0) < 1e-9
+    mix = jobs.category_mix_by_country(spark, sf0001).groupBy("pays").agg(F.sum("share").alias("s")).collect()
+    assert all(r.s is None or abs(r.s - 1.0) < 1e-9 for r in mix)
+
+
+def test_messages_equal_bronze_rows_equal_purchases(spark, sf0001):
+    from sales_engine.plans import jobs
+
+    recs = jobs.records(spark, sf0001)
+    bronze = bronze_from_records(recs)
+    silver = customer_daily(bronze)
+    n = recs.count()
+    assert bronze.count() == n
+    assert silver.agg(F.sum("nb_achats")).collect()[0][0] == n
