@@ -61,25 +61,28 @@ def kpis(silver: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_country(silver: DataFrame) -> DataFrame:
-    """Spend per non-null country (compared exactly), ordered by country code points."""
+def _country_totals(silver: DataFrame) -> DataFrame:
     return (
         silver.where(F.col("pays").isNotNull())
         .groupBy("pays")
         .agg(numeric_sum(F.col("total_depense")).alias("total_depense"))
-        .orderBy("pays")
     )
 
 
+def revenue_by_country(silver: DataFrame) -> DataFrame:
+    """Spend per non-null country (compared exactly), ordered by country code points."""
+    return _country_totals(silver).orderBy("pays")
+
+
 def country_share(silver: DataFrame) -> DataFrame:
     """Each country's fraction of the spend over all non-null countries (null when that is 0).
 
     The denominator is a scalar subquery over the per-country totals, so no window
     gathers rows into one task.
     """
-    by_country = revenue_by_country(silver)
+    by_country = _country_totals(silver)
     total = by_country.agg(money_sum(F.col("total_depense"))).scalar()
-    share = F.when(total != 0, F.col("total_depense") / total)
+    share = F.try_divide(F.col("total_depense"), F.nullif(total, F.lit(0.0)))
     return by_country.select("pays", "total_depense", share.alias("share"))
 
 
