@@ -40,6 +40,23 @@ def detail(silver: DataFrame) -> DataFrame:
     return silver.orderBy(*_spend_order())
 
 
+def _top_client_name() -> Column:
+    """Aggregate: client_nom of the row with the largest numeric spend, ties broken by the
+    keys ascending with nulls last (the order of ``top_customer_days``); null if none."""
+    spend = numeric(F.col("total_depense"))
+    order = [(-spend).alias("spend")]
+    for k in SILVER_KEYS:
+        order += [F.col(k).isNull().alias(f"{k}_missing"), F.col(k).alias(k)]
+    return F.min_by(F.col("client_nom"), F.when(spend.isNotNull(), F.struct(*order)))
+
+
+def _kpi_row(agg: DataFrame) -> DataFrame:
+    basket = F.when(F.col("volume") > 0, F.col("revenue") / F.col("volume")).otherwise(F.lit(0.0))
+    return agg.withColumn("basket", basket).withColumn("revenue_label", money_label(F.col("revenue"))).withColumn(
+        "basket_label", money_label(F.col("basket"))
+    )
+
+
 def kpis(silver: DataFrame) -> DataFrame:
     """One row, also for empty input: revenue, volume (messages, not units), global basket
     (revenue / volume, 0 without sales; not the mean of the baskets) and money labels."""
@@ -47,18 +64,7 @@ def kpis(silver: DataFrame) -> DataFrame:
         numeric_sum(F.col("total_depense")).alias("revenue"),
         F.coalesce(F.sum("nb_achats"), F.lit(0)).cast("bigint").alias("volume"),
     )
-    basket = F.when(F.col("volume") > 0, F.col("revenue") / F.col("volume")).otherwise(F.lit(0.0))
-    return agg.select(
-        "revenue",
-        "volume",
-        basket.alias("basket"),
-    ).select(
-        "revenue",
-        "volume",
-        "basket",
-        money_label(F.col("revenue")).alias("revenue_label"),
-        money_label(F.col("basket")).alias("basket_label"),
-    )
+    return _kpi_row(agg).select("revenue", "volume", "basket", "revenue_label", "basket_label")
 
 
 def _country_totals(silver: DataFrame) -> DataFrame:
@@ -111,10 +117,17 @@ class Report:
 
 
 def report(silver: DataFrame) -> Report:
-    """The sales report over Silver. The KPI frame has no row when Silver has none."""
-    n_rows = silver.agg(F.count(F.lit(1))).scalar()
-    top = top_client(silver).scalar()
-    head = kpis(silver).withColumn("top_client", top).where(n_rows > 0)
+    """The sales report over Silver. The KPI row, with the top client, comes from one
+    aggregation over Silver and has no row when Silver has none."""
+    agg = silver.agg(
+        numeric_sum(F.col("total_depense")).alias("revenue"),
+        F.coalesce(F.sum("nb_achats"), F.lit(0)).cast("bigint").alias("volume"),
+        _top_client_name().alias("top_client"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    head = _kpi_row(agg).where(F.col("_rows") > 0).select(
+        "revenue", "volume", "basket", "revenue_label", "basket_label", "top_client"
+    )
     return Report(
         kpis=head,
         countries=revenue_by_country(silver),
