@@ -220,11 +220,11 @@ def offset_gap_report(records: DataFrame) -> DataFrame:
     partition holds most records (a window ordered by offset would not).
     """
     pos = ["topic", "partition"]
-    offsets = records.select(*pos, "offset").distinct()
+    per_offset = records.groupBy(*pos, "offset").agg(F.count(F.lit(1)).alias("copies"))
+    offsets = per_offset.select(*pos, "offset")
     successors = offsets.select(*pos, (F.col("offset") - 1).alias("offset"))
     run_ends = offsets.join(successors, on=pos + ["offset"], how="left_anti")
     gaps = run_ends.groupBy(*pos).agg((F.count(F.lit(1)) - 1).alias("n_gaps"))
-    per_offset = records.groupBy(*pos, "offset").agg(F.count(F.lit(1)).alias("copies"))
     summary = per_offset.groupBy(*pos).agg(
         F.sum("copies").alias("n_records"),
         F.count(F.lit(1)).alias("n_offsets"),
