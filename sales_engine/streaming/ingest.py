@@ -46,6 +46,7 @@ def ingest(
     fmt: str = "parquet",
     allow_existing: bool = False,
     dedupe_positions: bool = False,
+    dedupe_within: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Continuously append every topic record to Bronze, partitioned by day key.
@@ -54,11 +55,19 @@ def ingest(
     micro-batch is stamped with its processing time. Progress is kept in
     ``checkpoint``, so a restart continues where the last run stopped and late sales
     land in their own day. ``dedupe_positions`` drops records delivered twice at the
-    same topic position, remembering seen positions in the query state.
+    same topic position, remembering seen positions in the query state. By default
+    every position is remembered (exact, state grows with the topic); with
+    ``dedupe_within`` (for example ``"7 days"``) a position is forgotten once the broker
+    time has moved that far past it, which bounds the state for copies that arrive
+    within that delay.
     """
     spark = records.sparkSession
     guard_sink(spark, bronze_path, checkpoint, allow_existing)
-    if dedupe_positions:
+    if dedupe_positions and dedupe_within:
+        records = records.withWatermark("timestamp", dedupe_within).dropDuplicatesWithinWatermark(
+            ["topic", "partition", "offset"]
+        )
+    elif dedupe_positions:
         records = records.dropDuplicates(["topic", "partition", "offset"])
     bronze = bronze_from_records(records, clock)
     return start_batches(

@@ -184,3 +184,17 @@ def test_compacted_stream_silver_equals_rollup(spark, sf0001):
     got = jobs.stream_silver_compaction(spark, sf0001)
     assert got.columns == customer_daily(bronze_from_records(jobs.records(spark, sf0001))).columns
     assert multiset(got.collect()) == multiset(customer_daily(bronze_from_records(jobs.records(spark, sf0001))).collect())
+
+
+def test_bounded_dedupe_drops_copies_within_the_delay(spark, work):
+    from sales_engine.operators.messages import bronze_from_records, dedupe_records
+
+    from helpers import multiset
+
+    recs = records_from_texts(spark, [_msg(i, "2026-03-05") for i in range(6)])
+    topic = f"{work}/topic"
+    recs.write.parquet(topic)
+    recs.write.mode("append").parquet(topic)
+    ingest(_batches(spark, topic), f"{work}/bronze", f"{work}/ck", available_now=True, dedupe_positions=True, dedupe_within="7 days").awaitTermination()
+    got = read_bronze(spark, f"{work}/bronze").drop("date_ingestion")
+    assert multiset(got.collect()) == multiset(bronze_from_records(dedupe_records(recs)).drop("date_ingestion").collect())
