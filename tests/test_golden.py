@@ -146,3 +146,26 @@ def test_messages_equal_bronze_rows_equal_purchases(spark, sf0001):
     n = recs.count()
     assert bronze.count() == n
     assert silver.agg(F.sum("nb_achats")).collect()[0][0] == n
+
+
+def test_segment_change_splits_the_day_and_namesakes_merge(spark):
+    # Made-up sales: customer 7 changes segment within one day; ids 8 and 9 share a name.
+    msgs = [
+        '{"client_id":7,"client_nom":"Lou","pays":"France","segment":"Particulier","timestamp":"2026-03-01T10:00:00","montant":5.0}',
+        '{"client_id":7,"client_nom":"Lou","pays":"France","segment":"Entreprise","timestamp":"2026-03-01T11:00:00","montant":6.0}',
+        '{"client_id":8,"client_nom":"Max","pays":"France","segment":"Particulier","timestamp":"2026-03-01T10:00:00","montant":1.5}',
+        '{"client_id":9,"client_nom":"Max","pays":"Belgique","segment":"Particulier","timestamp":"2026-03-02T10:00:00","montant":2.5}',
+    ]
+    silver = customer_daily(bronze_from_records(records_from_texts(spark, msgs)))
+    lou = silver.where(F.col("client_id") == 7).collect()
+    assert len(lou) == 2 and all(not r.est_client_fidele for r in lou)
+    by_name = {(r.client_nom, r.segment): r.total_depense for r in gold.spend_by_customer(silver).collect()}
+    assert by_name[("Max", "Particulier")] == 4.0
+    assert by_name[("Lou", "Particulier")] == 5.0 and by_name[("Lou", "Entreprise")] == 6.0
+
+
+def test_amounts_are_summed_as_given(spark):
+    # A made-up discounted sale: the amount is not quantity x price and is kept as sent.
+    msgs = ['{"client_id":1,"produit_id":5,"quantite":3,"montant":10.0,"timestamp":"2026-03-01T10:00:00"}']
+    r = customer_daily(bronze_from_records(records_from_texts(spark, msgs))).collect()[0]
+    assert (r.total_quantite, r.total_depense) == (3, 10.0)
