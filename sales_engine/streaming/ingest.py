@@ -47,6 +47,7 @@ def ingest(
     allow_existing: bool = False,
     dedupe_positions: bool = False,
     dedupe_within: str | None = None,
+    files_per_day: int | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Continuously append every topic record to Bronze, partitioned by day key.
@@ -59,7 +60,9 @@ def ingest(
     every position is remembered (exact, state grows with the topic); with
     ``dedupe_within`` (for example ``"7 days"``) a position is forgotten once the broker
     time has moved that far past it, which bounds the state for copies that arrive
-    within that delay.
+    within that delay. ``files_per_day`` caps the files each micro-batch writes per day
+    (at the cost of one shuffle per batch); by default each task writes one file per
+    day it holds.
     """
     spark = records.sparkSession
     guard_sink(spark, bronze_path, checkpoint, allow_existing)
@@ -72,7 +75,7 @@ def ingest(
     bronze = bronze_from_records(records, clock)
     return start_batches(
         bronze,
-        append_partitioned(bronze_path, ["jour"], fmt),
+        append_partitioned(bronze_path, ["jour"], fmt, files_per_day),
         checkpoint,
         available_now=available_now,
         processing_time=processing_time,

@@ -81,10 +81,23 @@ def start_batches(
     return writer.start()
 
 
-def append_partitioned(path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A batch writer that appends the batch to ``path``, partitioned by ``partition_by``."""
+def append_partitioned(
+    path: str,
+    partition_by: list[str] | None = None,
+    fmt: str = "parquet",
+    files_per_partition: int | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """A batch writer that appends the batch to ``path``, partitioned by ``partition_by``.
+
+    With ``files_per_partition`` each batch is first spread over (partition values,
+    salt) with that many salt values: each partition value then gets at most that many
+    files per batch, and a large one is still written by several tasks.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if partition_by and files_per_partition:
+            salt = F.pmod(F.xxhash64(*[F.col(c) for c in batch.columns]), F.lit(files_per_partition))
+            batch = batch.repartition(*[F.col(c) for c in partition_by], salt)
         writer = batch.write.format(fmt).mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -198,3 +198,16 @@ def test_bounded_dedupe_drops_copies_within_the_delay(spark, work):
     ingest(_batches(spark, topic), f"{work}/bronze", f"{work}/ck", available_now=True, dedupe_positions=True, dedupe_within="7 days").awaitTermination()
     got = read_bronze(spark, f"{work}/bronze").drop("date_ingestion")
     assert multiset(got.collect()) == multiset(bronze_from_records(dedupe_records(recs)).drop("date_ingestion").collect())
+
+
+def test_files_per_day_caps_files(spark, sf0001, work):
+    import os
+
+    from sales_engine.plans import jobs
+
+    ingest(jobs.record_stream(spark, sf0001), f"{work}/bronze", f"{work}/ck", available_now=True, files_per_day=2).awaitTermination()
+    assert read_bronze(spark, f"{work}/bronze").count() == jobs.records(spark, sf0001).count()
+    root = f"{work}/bronze".replace("file:", "")
+    for d in os.listdir(root):
+        if d.startswith("jour="):
+            assert len([f for f in os.listdir(os.path.join(root, d)) if f.endswith(".parquet")]) <= 2
