@@ -44,7 +44,7 @@ def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return df.select(*BRONZE_SCHEMA.names)
 
 
-def _load_text_day(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+def load_text_day(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Load a table whose ``jour`` may be a partition column, keeping ``jour`` as text.
 
     Partition discovery would read day keys back as dates; the table is read again
@@ -66,7 +66,7 @@ def read_silver(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     """The latest Silver at ``path`` with its stored columns; an empty Silver-shaped frame
     when the location does not exist. Any other read failure raises."""
     try:
-        df = _load_text_day(spark, path, fmt)
+        df = load_text_day(spark, path, fmt)
     except AnalysisException as err:
         if _missing(err):
             return spark.createDataFrame([], SILVER_SCHEMA)
@@ -80,7 +80,7 @@ def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.Str
     if not path_exists(spark, path):
         return None
     try:
-        df = _load_text_day(spark, path, fmt)
+        df = load_text_day(spark, path, fmt)
     except AnalysisException as err:
         if _missing(err) or err.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None

@@ -106,22 +106,29 @@ def append_partitioned(
     return write
 
 
-def append_versions(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
+def append_versions(path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
     """A batch writer for the updated rows of a streaming aggregation: appends them with
-    the batch id, so the latest version of each key can be read back."""
+    the batch id, so the latest version of each key can be read back. ``partition_by``
+    lays the versions out by a key column (such as the day) for pruned reads."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.format(fmt).mode("append").save(path)
+        writer = batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.format(fmt).mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(path)
 
     return write
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
+def read_latest(spark: SparkSession, path: str, keys: list[str], fmt: str = "parquet", columns: list[str] | None = None) -> DataFrame:
     """The latest version of each key written by ``append_versions`` (null keys match null).
 
     The window is partitioned by the full key, one group per customer-day or hour,
     so no group is large.
     """
-    versions = spark.read.format(fmt).load(path)
+    from sales_engine.sources.tables import load_text_day
+
+    versions = load_text_day(spark, path, fmt)
     w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return versions.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", "_batch")
+    latest = versions.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+    return latest.select(*columns) if columns else latest.drop("_rank", "_batch")
