@@ -211,3 +211,22 @@ def test_files_per_day_caps_files(spark, sf0001, work):
     for d in os.listdir(root):
         if d.startswith("jour="):
             assert len([f for f in os.listdir(os.path.join(root, d)) if f.endswith(".parquet")]) <= 2
+
+
+def test_compaction_by_day_range(spark, sf0001, work):
+    from sales_engine.operators.messages import bronze_from_records
+    from sales_engine.operators.silver import customer_daily
+    from sales_engine.plans import jobs
+    from sales_engine.streaming import rollups
+
+    from helpers import multiset
+
+    rollups.stream_customer_daily(jobs.record_stream(spark, sf0001), f"{work}/versions", f"{work}/ck", available_now=True).awaitTermination()
+    part = rollups.compact_stream_silver(spark, f"{work}/versions", f"{work}/silver", first_day="2026-03-10", last_day="2026-03-15")
+    full = customer_daily(bronze_from_records(jobs.records(spark, sf0001)))
+    expected = full.where(F.col("jour").between("2026-03-10", "2026-03-15"))
+    assert multiset(part.collect()) == multiset(expected.collect())
+    everything = rollups.compact_stream_silver(spark, f"{work}/versions", f"{work}/silver")
+    assert multiset(everything.collect()) == multiset(full.collect())
+    plan = rollups.read_stream_silver(spark, f"{work}/versions").where(F.col("jour") == "2026-03-12")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(jour" in plan
