@@ -22,7 +22,9 @@ from sales_engine.streaming import ingest as ingestion
 from sales_engine.streaming import rollups
 from sales_engine.streaming.sinks import append_partitioned, start_batches
 
+# Day keys (inclusive, compared as text) that the day-range rollup reads.
 BRONZE_DAY_RANGE = ("2026-02-23", "2026-03-01")
+# A backfill re-ingests each topic partition from its first offset to this many offsets past it.
 BACKFILL_SPAN = 1000
 
 
