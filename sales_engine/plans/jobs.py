@@ -370,8 +370,10 @@ def churn_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn probability for every account; the held-out ROC AUC is written beside the run."""
     features = churn_features(spark, tables_dir)
     model = churn.train(features, load(spark, tables_dir, "etiquettes_churn"))
+    model.metrics(spark).write.parquet(f"{new_work_dir(spark, 'churn')}/metrics")
     return model.scores
 
 
