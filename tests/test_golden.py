@@ -169,3 +169,48 @@ def test_amounts_are_summed_as_given(spark):
     msgs = ['{"client_id":1,"produit_id":5,"quantite":3,"montant":10.0,"timestamp":"2026-03-01T10:00:00"}']
     r = customer_daily(bronze_from_records(records_from_texts(spark, msgs))).collect()[0]
     assert (r.total_quantite, r.total_depense) == (3, 10.0)
+
+
+from decimal import Decimal
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_row = st.tuples(
+    st.sampled_from([1, 2, 3, None]),
+    st.sampled_from(["Ana", "ana", None]),
+    st.sampled_from(["France", " France", None]),
+    st.sampled_from(["Particulier", "Entreprise", None]),
+    st.sampled_from(["2026-03-01", "2026-03-02", None]),
+    st.one_of(st.none(), st.integers(0, 5)),
+    st.one_of(st.none(), st.just(float("nan")), st.integers(-100000, 100000).map(lambda c: c / 100)),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(_row, min_size=1, max_size=60))
+def test_rollup_matches_brute_force(spark, rows):
+    import math
+
+    from sales_engine.schemas import BRONZE_SCHEMA
+
+    full = [(None, r[0], None, None, r[5], r[6], r[1], None, None, r[2], r[3], None, r[4]) for r in rows]
+    bronze = spark.createDataFrame(full, BRONZE_SCHEMA)
+    got = {tuple(r[:5]): r for r in customer_daily(bronze).collect()}
+    groups = {}
+    for r in rows:
+        groups.setdefault(r[:5], []).append(r)
+    assert set(got) == set(groups)
+    for key, members in groups.items():
+        g = got[key]
+        qty = [m[5] for m in members if m[5] is not None]
+        amounts = [m[6] for m in members if m[6] is not None]
+        assert g.total_quantite == (sum(qty) if qty else None)
+        assert g.nb_achats == len(members) and g.est_client_fidele == (len(members) >= 2)
+        if any(math.isnan(a) for a in amounts):
+            assert math.isnan(g.total_depense) and math.isnan(g.panier_moyen)
+        elif amounts:
+            exact = float(sum(Decimal(repr(a)) for a in amounts))
+            assert g.total_depense == exact and g.panier_moyen == exact / len(amounts)
+        else:
+            assert g.total_depense is None and g.panier_moyen is None

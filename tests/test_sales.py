@@ -84,3 +84,28 @@ def test_published_messages_equal_sale_events(spark, sf0001):
     assert multiset(jobs.publish_sales(spark, sf0001).collect()) == multiset(as_wire.collect())
     assert multiset(jobs.publish_sales_stream(spark, sf0001).collect()) == multiset(as_wire.collect())
     assert multiset(jobs.stream_enrich_lines(spark, sf0001).collect()) == multiset(events.collect())
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_text = st.one_of(st.none(), st.text(max_size=12))
+_event = st.tuples(
+    st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1)),
+    st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1)),
+    st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1)),
+    _text,
+    st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1)),
+    st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False)),
+    _text, _text, _text, _text, _text,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(_event, min_size=1, max_size=40))
+def test_encoding_round_trips(spark, events):
+    from sales_engine.schemas import SALE_SCHEMA
+
+    df = spark.createDataFrame(events, SALE_SCHEMA)
+    back = parse_sales(sales.encode_sales(df).select(F.col("value").cast("binary").alias("value")))
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
