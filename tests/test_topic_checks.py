@@ -89,3 +89,42 @@ def test_ingestion_lag_by_day(spark, sf001):
         n, median, top = got[day]
         assert n == len(vals)
         assert abs(median - vals[math.ceil(len(vals) / 2) - 1]) < 1e-6 and abs(top - vals[-1]) < 1e-6
+
+
+def test_churn_features(spark, sf0001):
+    import math
+
+    cutoff = datetime.date(2026, 3, 30)
+    history = [(r.client_id, r.jour, r.montant) for r in jobs.bronze(spark, sf0001).select("client_id", "jour", "montant").collect()]
+    for r in jobs.records(spark, sf0001).select("value").collect():
+        obj = _parsed(r.value)
+        if obj is None:
+            history.append((None, None, None))
+            continue
+        cid = obj.get("client_id")
+        cid = cid if isinstance(cid, int) and not isinstance(cid, bool) and -(2**31) <= cid < 2**31 else None
+        ts = obj.get("timestamp")
+        ts = ts if isinstance(ts, str) else (json.dumps(ts) if ts is not None and not isinstance(ts, (dict, list)) else None)
+        amount = obj.get("montant")
+        amount = float(amount) if isinstance(amount, (int, float)) and not isinstance(amount, bool) else None
+        history.append((cid, ts[:10] if ts is not None else None, amount))
+    per = {}
+    for cid, jour, amount in history:
+        if cid is None:
+            continue
+        e = per.setdefault(cid, {"n": 0, "days": set(), "spend": 0.0})
+        e["n"] += 1
+        d = _valid_day(jour)
+        if d:
+            e["days"].add(d)
+        if amount is not None and not math.isnan(amount):
+            e["spend"] += amount
+    got = {r.client_id: r for r in jobs.churn_features(spark, sf0001).collect()}
+    accounts = {r.id for r in jobs.load(spark, sf0001, "comptes_clients").select("id").collect()}
+    assert set(got) == accounts
+    for cid in accounts:
+        e = per.get(cid, {"n": 0, "days": set(), "spend": 0.0})
+        g = got[cid]
+        assert (g.n_sales, g.n_days) == (e["n"], len(e["days"]))
+        assert abs(g.spend - e["spend"]) < 1e-6
+        assert g.recency_days == ((cutoff - max(e["days"])).days if e["days"] else None)
