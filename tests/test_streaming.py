@@ -128,7 +128,9 @@ def test_multi_batch_results_equal_batch(spark, sf0001, landed, work):
 
     rollups.stream_hourly_revenue(_batches(spark, landed), f"{work}/hourly", f"{work}/ck-hourly", available_now=True).awaitTermination()
     hourly = rollups.read_hourly_revenue(spark, f"{work}/hourly")
-    assert hourly.agg(F.sum("n_sales")).collect()[0][0] == batch_bronze.where(rollups.hour_start(F.col("timestamp")).isNotNull()).count()
+    hours = batch_bronze.select(rollups.hour_start(F.col("timestamp")).alias("window_start"), "montant").where(F.col("window_start").isNotNull())
+    expected_hourly = hours.groupBy("window_start").agg(numeric_sum(F.col("montant")).alias("revenue"), F.count(F.lit(1)).alias("n_sales"))
+    assert multiset(hourly.collect()) == multiset(expected_hourly.collect())
 
     rollups.spend_threshold_alerts(_batches(spark, landed), f"{work}/alerts", f"{work}/ck-alerts", threshold=300.0, available_now=True).awaitTermination()
     alerts = rollups.read_alerts(spark, f"{work}/alerts").collect()
