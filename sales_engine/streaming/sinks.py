@@ -81,23 +81,26 @@ def start_batches(
     return writer.start()
 
 
+def spread_by(batch: DataFrame, partition_by: list[str], files_per_partition: int) -> DataFrame:
+    """Spread a batch over (partition values, salt) with ``files_per_partition`` salt values,
+    so a partitioned write makes at most that many files per partition value, and a large
+    partition value is still written by several tasks."""
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in batch.columns]), F.lit(files_per_partition))
+    return batch.repartition(*[F.col(c) for c in partition_by], salt)
+
+
 def append_partitioned(
     path: str,
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
     files_per_partition: int | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """A batch writer that appends the batch to ``path``, partitioned by ``partition_by``.
-
-    With ``files_per_partition`` each batch is first spread over (partition values,
-    salt) with that many salt values: each partition value then gets at most that many
-    files per batch, and a large one is still written by several tasks.
-    """
+    """A batch writer that appends the batch to ``path``, partitioned by ``partition_by``
+    (at most ``files_per_partition`` files per partition value and batch, when given)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if partition_by and files_per_partition:
-            salt = F.pmod(F.xxhash64(*[F.col(c) for c in batch.columns]), F.lit(files_per_partition))
-            batch = batch.repartition(*[F.col(c) for c in partition_by], salt)
+            batch = spread_by(batch, partition_by, files_per_partition)
         writer = batch.write.format(fmt).mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -106,15 +109,22 @@ def append_partitioned(
     return write
 
 
-def append_versions(path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+def append_versions(
+    path: str,
+    fmt: str = "parquet",
+    partition_by: list[str] | None = None,
+    files_per_partition: int = 4,
+) -> Callable[[DataFrame, int], None]:
     """A batch writer for the updated rows of a streaming aggregation: appends them with
     the batch id, so the latest version of each key can be read back. ``partition_by``
-    lays the versions out by a key column (such as the day) for pruned reads."""
+    lays the versions out by a key column (such as the day) for pruned reads; each batch
+    then writes at most ``files_per_partition`` files per value."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        writer = batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.format(fmt).mode("append")
+        versions = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        writer = versions.write.format(fmt).mode("append")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = spread_by(versions, partition_by, files_per_partition).write.format(fmt).mode("append").partitionBy(*partition_by)
         writer.save(path)
 
     return write
