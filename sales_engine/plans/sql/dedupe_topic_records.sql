@@ -1,2 +1,2 @@
--- One record per topic position.
-SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM messages_ventes
+-- One record per topic position (broker time as a UTC timestamp without zone).
+SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value FROM messages_ventes
