@@ -232,3 +232,19 @@ def test_compaction_by_day_range(spark, sf0001, work):
     assert multiset(everything.collect()) == multiset(full.collect())
     plan = rollups.read_stream_silver(spark, f"{work}/versions").where(F.col("jour") == "2026-03-12")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(jour" in plan
+
+
+def test_quarantine_stream_splits_records(spark, sf0001, work):
+    from sales_engine.operators.messages import bronze_from_records, classify_records, valid_records
+    from sales_engine.plans import jobs
+    from sales_engine.streaming.ingest import ingest_with_quarantine
+
+    from helpers import multiset
+
+    ingest_with_quarantine(jobs.record_stream(spark, sf0001), f"{work}/bronze", f"{work}/quarantine", f"{work}/ck", available_now=True).awaitTermination()
+    recs = jobs.records(spark, sf0001)
+    good = read_bronze(spark, f"{work}/bronze").drop("date_ingestion")
+    bad = spark.read.parquet(f"{work}/quarantine")
+    assert good.count() + bad.count() == recs.count()
+    expected = bronze_from_records(valid_records(classify_records(recs))).drop("date_ingestion")
+    assert multiset(good.collect()) == multiset(expected.collect())
