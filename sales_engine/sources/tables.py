@@ -132,9 +132,10 @@ def upsert_silver_days(spark: SparkSession, silver: DataFrame, path: str, fmt: s
     """Merge a fresh rollup into a day-partitioned Silver: the days present in ``silver``
     (null day included) are replaced whole, every other day stays as it is.
 
-    On Parquet this is a dynamic partition overwrite: only the partitions of the new
-    rows are swapped, each in one step. On Delta it is a ``replaceWhere``-free
-    dynamic overwrite as well. Repeating the merge gives the same table.
+    This is a dynamic partition overwrite: only the day partitions of the new rows are
+    swapped. On Parquet each day is deleted and then moved into place, so a reader may
+    briefly miss a day but never sees old and new rows of one day mixed; on Delta all
+    days change in one commit. Repeating the merge gives the same table.
     """
     arranged = widen_to(silver, stored_schema(spark, path, fmt))
     cols = [c for c in arranged.columns if c != "jour"] + ["jour"]
