@@ -31,7 +31,8 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/sales_engine/{name}-{uuid.uuid4().hex}"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and ``path`` as a Hadoop path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -39,13 +40,13 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds at least one visible data file (names without a leading _ or .)."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     if not fs.exists(jpath):
         return False
     if fs.isFile(jpath):
@@ -61,12 +62,12 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     fs.create(jpath, True).close()
 
 
 def remove_file(spark: SparkSession, path: str) -> None:
     """Delete one file that this process created (never a folder)."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     if fs.isFile(jpath):
         fs.delete(jpath, False)

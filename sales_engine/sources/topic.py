@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_engine.schemas import RECORD_SCHEMA
-from sales_engine.session import _fs
+
+# Name of the sales topic the producer publishes to.
+DEFAULT_TOPIC = "ventes_stream"
+from sales_engine.session import filesystem
 
 
 def _file_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     """A streaming file source reads folders: a single landed file is read through its
     folder with a file-name filter."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     if fs.exists(jpath) and fs.isFile(jpath):
         return str(jpath.getParent().toString()), {"pathGlobFilter": jpath.getName()}
     return path, {}
@@ -76,7 +79,7 @@ def publish(
     path: str | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
-    topic: str = "ventes_stream",
+    topic: str = DEFAULT_TOPIC,
 ) -> None:
     """Publish messages (a ``value`` column of JSON text or bytes) without a key.
 

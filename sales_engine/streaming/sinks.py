@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sales_engine.session import _fs, path_exists, remove_file, touch
+from sales_engine.session import filesystem, path_exists, remove_file, touch
 
 
 def checkpoint_used(spark: SparkSession, checkpoint: str) -> bool:
     """Whether a streaming checkpoint already recorded progress."""
-    fs, jpath = _fs(spark, f"{checkpoint.rstrip('/')}/offsets")
+    fs, jpath = filesystem(spark, f"{checkpoint.rstrip('/')}/offsets")
     if not fs.exists(jpath):
         return False
     return len(fs.listStatus(jpath)) > 0

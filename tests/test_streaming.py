@@ -172,7 +172,7 @@ def test_markers_are_bounded(spark, work, monkeypatch):
     q = ingest(read_records(spark, topic, stream=True, options={"maxFilesPerTrigger": "1"}), bronze, ck, available_now=True)
     q.awaitTermination()
     assert read_bronze(spark, bronze).count() == 4
-    fs, path = sinks._fs(spark, f"{ck}/batch_commits")
+    fs, path = sinks.filesystem(spark, f"{ck}/batch_commits")
     assert len(fs.listStatus(path)) == 2
 
 
