@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sales_engine.functions import money_label, money_sum, numeric, numeric_sum
 from sales_engine.schemas import SILVER_KEYS
 
+# Customer-days shown in the top preview.
 PREVIEW_SIZE = 10
 
 

@@ -22,6 +22,7 @@ from sales_engine.functions import (
 )
 from sales_engine.schemas import INT_FIELDS, SALE_COLUMNS
 
+# Fixed ingestion time for reproducible Bronze rows built in batch.
 INGESTION_CLOCK = datetime(2026, 3, 30, tzinfo=timezone.utc)
 
 

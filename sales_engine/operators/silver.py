@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sales_engine.functions import money_sum
 from sales_engine.schemas import SILVER_COLUMNS, SILVER_KEYS
 
+# Purchases in one customer-day from which the customer counts as loyal.
 LOYALTY_THRESHOLD = 2
 
 
