@@ -324,6 +324,10 @@ def price_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.price_consistency_check(bronze(spark, tables_dir), load(spark, tables_dir, "produits"))
 
 
+def bronze_day_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.bronze_day_freshness(bronze(spark, tables_dir))
+
+
 def silver_bronze_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.silver_bronze_reconciliation(load(spark, tables_dir, "silver_ancien"), bronze(spark, tables_dir))
 
