@@ -11,7 +11,7 @@ from sales_engine.operators import gold, sales
 from sales_engine.operators.messages import parse_sales
 from sales_engine.operators.silver import customer_daily
 from sales_engine.schemas import EVENT_SCHEMA
-from sales_engine.sources.tables import read_bronze, read_silver, write_silver
+from sales_engine.sources.tables import read_bronze, read_silver, upsert_silver_days, write_silver
 from sales_engine.sources.topic import publish, read_records
 from sales_engine.streaming.ingest import ingest
 
@@ -55,6 +55,32 @@ def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str, *, s
     return Rebuild(silver=stored, preview=preview)
 
 
+def changed_days(bronze: DataFrame, since) -> list:
+    """Day keys (null included) that received Bronze rows after ``since``; one value per day
+    reaches the driver."""
+    rows = bronze.where(F.col("date_ingestion") > F.lit(since).cast("timestamp")).select("jour").distinct().collect()
+    return [r.jour for r in rows]
+
+
+def refresh_silver_days(spark: SparkSession, bronze_path: str, silver_path: str, since, fmt: str = "parquet") -> DataFrame:
+    """Recompute only the Silver days that received Bronze rows after ``since`` (for example
+    the time of the last rebuild) and merge them into the day-partitioned Silver.
+
+    Late sales land in old days, so those days are recomputed whole; other days keep
+    their stored rows. On day-partitioned Bronze the rollup reads only the changed day
+    partitions. Returns the stored Silver read back.
+    """
+    bronze = read_bronze(spark, bronze_path, fmt)
+    days = changed_days(bronze, since)
+    if days:
+        known = [d for d in days if d is not None]
+        wanted = F.col("jour").isin(known) if known else F.lit(False)
+        if None in days:
+            wanted = wanted | F.col("jour").isNull()
+        upsert_silver_days(spark, customer_daily(bronze.where(wanted)), silver_path, fmt)
+    return read_silver(spark, silver_path, fmt)
+
+
 def catch_up(spark: SparkSession, topic_path: str, bronze_path: str, checkpoint: str, silver_path: str, fmt: str = "parquet") -> Rebuild:
     """After downtime: append the topic to the existing Bronze, then rebuild Silver over it."""
     ingest_all(spark, topic_path, bronze_path, checkpoint, fmt=fmt, allow_existing=True)
