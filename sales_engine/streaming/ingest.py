@@ -75,7 +75,7 @@ def ingest(
     bronze = bronze_from_records(records, clock)
     return start_batches(
         bronze,
-        append_partitioned(bronze_path, ["jour"], fmt, files_per_day),
+        append_partitioned(bronze_path, ["jour"], fmt, files_per_day, writer_id=checkpoint),
         checkpoint,
         available_now=available_now,
         processing_time=processing_time,

@@ -94,14 +94,22 @@ def append_partitioned(
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
     files_per_partition: int | None = None,
+    writer_id: str | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A batch writer that appends the batch to ``path``, partitioned by ``partition_by``
-    (at most ``files_per_partition`` files per partition value and batch, when given)."""
+    (at most ``files_per_partition`` files per partition value and batch, when given).
+
+    On Delta, ``writer_id`` (one per streaming query, such as its checkpoint) makes each
+    batch's append idempotent in the table's own log, which also covers a crash between
+    the append and the batch's commit marker.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if partition_by and files_per_partition:
             batch = spread_by(batch, partition_by, files_per_partition)
         writer = batch.write.format(fmt).mode("append")
+        if fmt == "delta" and writer_id:
+            writer = writer.option("txnAppId", writer_id).option("txnVersion", batch_id)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
