@@ -85,6 +85,8 @@ def publish(
 
     To Kafka the rows go as they are; to a folder they are appended in the record
     layout (null key, UTF-8 bytes, topic name), so the folder reads back as a topic.
+    Only a broker assigns partitions and offsets: records published to a folder have
+    none, so position-based dedupe and gap checks do not apply to them.
     """
     value = F.col("value").cast("binary")
     if fmt == "kafka":
