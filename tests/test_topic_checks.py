@@ -128,3 +128,14 @@ def test_churn_features(spark, sf0001):
         assert (g.n_sales, g.n_days) == (e["n"], len(e["days"]))
         assert abs(g.spend - e["spend"]) < 1e-6
         assert g.recency_days == ((cutoff - max(e["days"])).days if e["days"] else None)
+
+
+def test_bronze_rows_day_key_and_clock(spark, sf001):
+    from pyspark.sql import functions as F
+
+    rows = jobs.bronze_rows(spark, sf001)
+    assert rows.count() == jobs.records(spark, sf001).count()
+    stamps = rows.select(F.unix_micros("date_ingestion").alias("t")).distinct().collect()
+    assert [r.t for r in stamps] == [int(datetime.datetime(2026, 3, 30, tzinfo=datetime.timezone.utc).timestamp() * 1_000_000)]
+    for r in rows.select("timestamp", "jour").collect():
+        assert r.jour == (None if r.timestamp is None else r.timestamp[:10])
