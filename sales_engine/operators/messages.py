@@ -21,6 +21,7 @@ from sales_engine.functions import (
     valid_day,
 )
 from sales_engine.schemas import INT_FIELDS, SALE_COLUMNS
+from sales_engine.session import checkpoint_root
 
 # Fixed ingestion time for reproducible Bronze rows built in batch.
 INGESTION_CLOCK = datetime(2026, 3, 30, tzinfo=timezone.utc)
@@ -221,7 +222,10 @@ def offset_gap_report(records: DataFrame) -> DataFrame:
     partition holds most records (a window ordered by offset would not).
     """
     pos = ["topic", "partition"]
-    per_offset = records.groupBy(*pos, "offset").agg(F.count(F.lit(1)).alias("copies"))
+    # Counted once and checkpointed: the counts, the offsets and their successors all
+    # come from this table, so the records are scanned and shuffled a single time.
+    checkpoint_root(records.sparkSession)
+    per_offset = records.groupBy(*pos, "offset").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
     offsets = per_offset.select(*pos, "offset")
     successors = offsets.select(*pos, (F.col("offset") - 1).alias("offset"))
     run_ends = offsets.join(successors, on=pos + ["offset"], how="left_anti")
