@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -141,12 +141,14 @@ def append_versions(
 def read_latest(spark: SparkSession, path: str, keys: list[str], fmt: str = "parquet", columns: list[str] | None = None) -> DataFrame:
     """The latest version of each key written by ``append_versions`` (null keys match null).
 
-    The window is partitioned by the full key, one group per customer-day or hour,
-    so no group is large.
+    Grouping by the key with ``max_by`` on the batch id keeps one version per key inside
+    each task before the shuffle, so keys updated in every batch do not move all their
+    versions.
     """
     from sales_engine.sources.tables import load_text_day
 
     versions = load_text_day(spark, path, fmt)
-    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    latest = versions.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-    return latest.select(*columns) if columns else latest.drop("_rank", "_batch")
+    values = [c for c in versions.columns if c not in keys and c != "_batch"]
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
+    out = latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+    return out.select(*columns) if columns else out
