@@ -70,9 +70,33 @@ def round_half_even_exact(x: Column, digits: int = 2) -> Column:
     return F.when(x.isNull(), None).when(F.isnan(x) | big, x).otherwise(rounded / F.lit(scale))
 
 
+_BIG_LABEL = 2.0**40
+_LONG_LIMIT = 2.0**63
+
+
+def _big_money_text(amount: Column) -> Column:
+    """Exact 2-decimal text of |amount| in [2^40, 2^63). The integer part fits a long,
+    and for doubles this large the fraction times 100 is exact, so rounding it half to
+    even gives the cents of the exact binary value."""
+    size = F.abs(amount)
+    whole = F.floor(size)
+    cents = F.bround((size - whole) * F.lit(100.0), 0).cast("int")
+    carry = F.when(cents == 100, F.lit(1)).otherwise(F.lit(0))
+    units = whole.cast("bigint") + carry
+    text = F.concat(F.format_number(units, 0), F.lit("."), F.lpad((cents % 100).cast("string"), 2, "0"))
+    return F.concat(F.when(amount < 0, F.lit("-")).otherwise(F.lit("")), text)
+
+
 def money_label(amount: Column) -> Column:
     """Report label such as ``1,234.50 €``: 2 decimals rounded by the exact binary value,
-    ties to even, ',' between thousands, a leading '-' for negatives; null for null or NaN."""
-    return F.when(amount.isNull() | F.isnan(amount), None).otherwise(
-        F.concat(F.format_number(amount, 2), F.lit(" €"))
+    ties to even, ',' between thousands, a leading '-' for negatives; null for null or NaN.
+
+    ``format_number`` rounds by the exact binary value for ordinary amounts; from 2^40 up,
+    where Java's digit generation can stray from the exact value, the text is built from
+    the whole part and the cents instead.
+    """
+    size = F.abs(amount)
+    text = F.when((size >= _BIG_LABEL) & (size < _LONG_LIMIT), _big_money_text(amount)).otherwise(
+        F.format_number(amount, 2)
     )
+    return F.when(amount.isNull() | F.isnan(amount), None).otherwise(F.concat(text, F.lit(" €")))

@@ -52,3 +52,11 @@ def test_sum_does_not_depend_on_order(spark, cents):
     a = df.repartition(1).agg(money_sum(F.col("m"))).collect()[0][0]
     b = df.repartition(5).orderBy(F.rand(3)).agg(money_sum(F.col("m"))).collect()[0][0]
     assert a == b == float(sum(cents)) / 100
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.floats(-(2.0**62), 2.0**62, allow_nan=False), min_size=1, max_size=100))
+def test_label_exact_for_large_amounts(spark, vals):
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = [r.l for r in df.select(money_label(F.col("x")).alias("l")).collect()]
+    assert got == [format(v, ",.2f") + " €" for v in vals]
