@@ -105,7 +105,7 @@ def drop_repeated_lines(
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch))
     dropped = (
-        lines.join(runs.frequent(), "key")
+        lines.join(store(runs.frequent(), "frequent-lines"), "key")
         .where("doc_id <> keeper")
         .groupBy(F.col("doc_id").alias("id"))
         .agg(F.collect_set("place").alias("places"))
