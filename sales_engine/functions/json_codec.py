@@ -8,6 +8,20 @@ from pyspark.sql import types as T
 
 from sales_engine.schemas import SALE_COLUMNS, SALE_SCHEMA
 
+_QUOTED_AMOUNT = r'"montant"\s*:\s*"'
+
+
+def parse_object(text: Column, schema: T.StructType | T.MapType) -> Column:
+    """Parse text that is one complete JSON object; null for any other text.
+
+    The text is read as the first field of a larger object. Only when the text is complete and
+    nothing follows it does the parser reach that object's last field.
+    """
+    outer = T.StructType([T.StructField("payload", schema), T.StructField("complete", T.IntegerType())])
+    whole = F.concat(F.lit('{"payload":'), text, F.lit(',"complete":1}'))
+    parsed = F.from_json(whole, outer, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(parsed["complete"] == 1, parsed["payload"])
+
 
 def parse_sale(text: Column, schema: T.StructType = SALE_SCHEMA) -> Column:
     """Parse JSON text into the fixed sale struct, permissively.
@@ -15,11 +29,24 @@ def parse_sale(text: Column, schema: T.StructType = SALE_SCHEMA) -> Column:
     A field is null when absent, JSON null or of the wrong kind (a quoted number,
     a fraction or out-of-range number for an INT, a quoted amount); NaN stays NaN;
     a number in a text field becomes its text; keys are case-sensitive and unknown
-    keys are ignored. Text that is not one JSON object gives a struct of nulls.
+    keys are ignored. Text that is not one complete JSON object gives null.
     """
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    sale = parse_object(text, schema)
+    if "montant" not in schema.names:
+        return sale
+    # The parser takes "NaN" and "Infinity" in quotes for numbers.
+    amount = sale["montant"]
+    unusual = F.isnan(amount) | (F.abs(amount) == float("inf"))
+    return F.when(
+        sale.isNotNull(),
+        sale.withField("montant", F.when(~unusual | ~text.rlike(_QUOTED_AMOUNT), amount)),
+    )
 
 
 def encode_sale(columns: list[str] = SALE_COLUMNS) -> Column:
-    """One JSON object per row with exactly the given keys; nulls are written as null."""
-    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    """One JSON object per row with exactly the given keys; nulls are written as null.
+
+    An amount that is not finite is written as the bare token that ``parse_sale`` reads as a number.
+    """
+    text = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, r'(?<!\\)"montant":"(NaN|-?Infinity)"', '"montant":$1')

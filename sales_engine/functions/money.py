@@ -2,9 +2,9 @@
 
 Amounts are doubles on the wire. Summing doubles gives results that depend on
 row order, which changes with partitioning, so sums of amounts are taken exactly
-in decimal and turned back into a double once. Amounts that are not finite, or
-too large for the exact path, fall back to the plain double sum, which keeps
-IEEE behaviour (a NaN amount makes the sum NaN).
+in decimal and turned back into a double once. What a decimal cannot hold (NaN,
+very large amounts, digits beyond the sixth decimal) is summed beside it as doubles,
+so nothing is left out and a NaN amount makes the sum NaN.
 """
 
 from __future__ import annotations
@@ -22,21 +22,30 @@ def numeric(amount: Column) -> Column:
     return F.when(~F.isnan(amount), amount)
 
 
-def money_sum(amount: Column) -> Column:
-    """Order-independent sum of a double column (null when every value is null).
+def _split(amount: Column) -> tuple[Column, Column]:
+    """The amount as an exact decimal, and what the decimal leaves out.
 
-    Aggregate expression: use inside ``agg``.
+    The rest is 0 for amounts of up to six decimals, and the whole amount where the decimal
+    cannot hold it.
     """
     exact = amount.try_cast(_EXACT)
-    n_inexact = F.count_if(amount.isNotNull() & exact.isNull())
-    return F.when(n_inexact > 0, F.sum(amount)).otherwise(F.sum(exact).cast("double"))
+    return exact, amount - F.coalesce(exact.cast("double"), F.lit(0.0))
+
+
+def money_sum(amount: Column) -> Column:
+    """Sum of a double column (null when every value is null).
+
+    Aggregate expression: use inside ``agg``. Order-independent for amounts of up to six
+    decimals below 10^12.
+    """
+    exact, rest = _split(amount)
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
 
 
 def money_sum_over(amount: Column, window) -> Column:
     """``money_sum`` as a window aggregate over ``window``."""
-    exact = amount.try_cast(_EXACT)
-    n_inexact = F.count_if(amount.isNotNull() & exact.isNull()).over(window)
-    return F.when(n_inexact > 0, F.sum(amount).over(window)).otherwise(F.sum(exact).over(window).cast("double"))
+    exact, rest = _split(amount)
+    return F.coalesce(F.sum(exact).over(window).cast("double"), F.lit(0.0)) + F.sum(rest).over(window)
 
 
 def numeric_sum(amount: Column, empty: float | None = 0.0) -> Column:
@@ -66,8 +75,17 @@ def round_half_even_exact(x: Column, digits: int = 2) -> Column:
     even_f = F.when(F.pmod(f, F.lit(2.0)) == 0, f).otherwise(f + 1)
     at_tie = F.when(e > 0, f + 1).when(e < 0, f).otherwise(even_f)
     rounded = F.when(frac == 0.5, at_tie).when(frac > 0.5, f + 1).otherwise(f)
-    big = F.abs(x) >= F.lit(2.0**52 / scale)
-    return F.when(x.isNull(), None).when(F.isnan(x) | big, x).otherwise(rounded / F.lit(scale))
+    # From here on the scaled value has no room for a fraction, but x may still have one. It has
+    # few bits, so scaling it alone is exact.
+    size = F.abs(x)
+    whole = F.floor(size).cast("double")
+    large = F.signum(x) * (whole + F.bround((size - whole) * F.lit(scale), 0) / F.lit(scale))
+    return (
+        F.when(x.isNull(), None)
+        .when(F.isnan(x) | (size >= 2.0**52), x)
+        .when(size >= F.lit(2.0**52 / scale), large)
+        .otherwise(rounded / F.lit(scale))
+    )
 
 
 _BIG_LABEL = 2.0**40

@@ -16,6 +16,7 @@ from sales_engine.functions import (
     day_key,
     decode_payload,
     is_utf8,
+    parse_object,
     parse_sale,
     utc_date_of,
     valid_day,
@@ -94,13 +95,13 @@ def classify_records(records: DataFrame) -> DataFrame:
     cols = records.columns
     raw_schema = T.StructType([T.StructField(c, T.VariantType(), True) for c in SALE_COLUMNS])
     text = records.select(*cols, decode_payload(F.col("value")).alias("_text"))
-    parsed = text.select(*cols, "_text", F.from_json(F.col("_text"), raw_schema).alias("_raw"))
+    parsed = text.select(*cols, "_text", parse_object(F.col("_text"), raw_schema).alias("_raw"))
     # Non-objects parse to all-absent fields; only then is a second, map parse needed to
     # tell them from objects that merely lack every wire key.
     all_absent = F.lit(True)
     for c in SALE_COLUMNS:
         all_absent = all_absent & F.col("_raw")[c].isNull()
-    as_map = F.from_json(F.col("_text"), T.MapType(T.StringType(), T.StringType()))
+    as_map = parse_object(F.col("_text"), T.MapType(T.StringType(), T.StringType()))
     kinds = parsed.select(
         *cols,
         F.when(all_absent, as_map.isNotNull()).otherwise(F.lit(True)).alias("_is_object"),
@@ -170,8 +171,8 @@ def redelivered_payloads(records: DataFrame) -> DataFrame:
 
     Two passes keep the shuffle small: first a 64-bit hash of each payload is grouped
     with its positions (a few bytes per record, no parsing); then only records whose
-    hash occurs at two or more positions are parsed and grouped on their exact bytes,
-    so hash collisions never merge different payloads.
+    hash occurs at two or more positions are grouped on their exact bytes, so hash
+    collisions never merge different payloads. Each repeated payload is parsed once.
     """
     hashed = records.where(F.col("value").isNotNull()).select(
         F.xxhash64("value").alias("_h"), "value", "partition", "offset", "timestamp"
@@ -184,32 +185,26 @@ def redelivered_payloads(records: DataFrame) -> DataFrame:
         .where(F.col("_n") >= 2)
         .select("_h")
     )
-    candidates = hashed.join(repeated, "_h", "left_semi")
-    parsed = candidates.select(
-        "value", "partition", "offset", "timestamp", parse_sale(decode_payload(F.col("value"))).alias("sale")
-    )
-    any_field = F.lit(False)
-    for c in SALE_COLUMNS:
-        any_field = any_field | F.col("sale")[c].isNotNull()
     positions = (
-        parsed.where(any_field)
+        hashed.join(repeated, "_h", "left_semi")
         .groupBy("value", "partition", "offset")
         .agg(F.min("timestamp").alias("ts_min"), F.max("timestamp").alias("ts_max"))
     )
-    return (
+    found = (
         positions.groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("n_positions"),
             F.min("ts_min").alias("first_seen"),
             F.max("ts_max").alias("last_seen"),
+            # Parsing an aggregate keeps the filter on the parsed fields above the grouping.
+            F.any_value("value").alias("payload"),
         )
         .where(F.col("n_positions") >= 2)
-        .select(
-            decode_payload(F.col("value")).alias("value_text"),
-            "n_positions",
-            "first_seen",
-            "last_seen",
-        )
+        .withColumn("value_text", decode_payload(F.col("payload")))
+    )
+    sale = parse_sale(F.col("value_text"))
+    return found.where(F.coalesce(*[sale[c].cast("string") for c in SALE_COLUMNS]).isNotNull()).select(
+        "value_text", "n_positions", "first_seen", "last_seen"
     )
 
 
@@ -254,10 +249,12 @@ def late_sales_by_day(records: DataFrame) -> DataFrame:
     dated = sales.select(
         valid_day(day_key(F.col("timestamp"))).alias("jour"),
         utc_date_of(F.col("record_timestamp")).alias("broker_day"),
-    ).where(F.col("jour").isNotNull())
+    )
     delay = F.datediff(F.col("broker_day"), F.col("jour"))
-    return dated.groupBy("jour").agg(
-        F.count(F.lit(1)).alias("n_sales"),
+    by_day = dated.groupBy("jour").agg(
+        F.count("jour").alias("n_sales"),
         F.count_if(delay >= 1).alias("n_late"),
         F.max(delay).cast("int").alias("max_delay"),
     )
+    # A filter on the day itself would be moved below the parse and parse every payload twice.
+    return by_day.where(F.col("n_sales") > 0)

@@ -20,7 +20,7 @@ from sales_engine.session import new_work_dir
 from sales_engine.sources import tables, topic
 from sales_engine.streaming import ingest as ingestion
 from sales_engine.streaming import rollups
-from sales_engine.streaming.sinks import append_partitioned, start_batches
+from sales_engine.streaming.sinks import BATCH_COLUMN, append_partitioned, batch_label, start_batches
 
 # Day keys (inclusive, compared as text) that the day-range rollup reads.
 BRONZE_DAY_RANGE = ("2026-02-23", "2026-03-01")
@@ -87,7 +87,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages.quarantine_rows(staged).write.parquet(f"{work}/quarantine")
     valid = messages.parse_sales(messages.valid_records(staged), keep=["_stamp"])
     messages.to_bronze(valid, F.col("record__stamp")).write.partitionBy("jour").parquet(f"{work}/bronze")
-    return spark.read.parquet(f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/quarantine").drop(BATCH_COLUMN)
 
 
 def dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,7 +407,7 @@ def stream_quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> Data
         record_stream(spark, tables_dir), f"{work}/bronze", f"{work}/quarantine", f"{work}/checkpoint", available_now=True
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/quarantine").drop(BATCH_COLUMN)
 
 
 def stream_customer_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,7 +453,7 @@ def stream_enrich_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich and price order lines as they stream in, against the static dimensions."""
     work = new_work_dir(spark, "enrich-stream")
     events = sales.build_sales(_line_stream(spark, tables_dir), load(spark, tables_dir, "comptes_clients"), load(spark, tables_dir, "produits"))
-    start_batches(events, append_partitioned(f"{work}/events"), f"{work}/checkpoint", available_now=True).awaitTermination()
+    start_batches(events, append_partitioned(f"{work}/events", f"{work}/checkpoint"), f"{work}/checkpoint", available_now=True).awaitTermination()
     return pipelines.read_events(spark, f"{work}/events")
 
 
@@ -463,7 +463,7 @@ def publish_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = sales.build_sales(_line_stream(spark, tables_dir), load(spark, tables_dir, "comptes_clients"), load(spark, tables_dir, "produits"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        topic.publish(sales.encode_sales(batch), f"{work}/topic")
+        topic.publish(sales.encode_sales(batch), f"{work}/topic", batch=batch_label(f"{work}/checkpoint", batch_id))
 
     start_batches(events, write, f"{work}/checkpoint", available_now=True).awaitTermination()
     return pipelines.read_published(spark, f"{work}/topic")

@@ -14,6 +14,7 @@ from sales_engine.schemas import EVENT_SCHEMA
 from sales_engine.sources.tables import read_bronze, read_silver, upsert_silver_days, write_silver
 from sales_engine.sources.topic import publish, read_records
 from sales_engine.streaming.ingest import ingest
+from sales_engine.streaming.sinks import write_batch
 
 
 def publish_sales(spark: SparkSession, lines: DataFrame, customers: DataFrame, products: DataFrame, topic_path: str, fmt: str = "parquet") -> None:
@@ -130,11 +131,11 @@ def backfill(spark: SparkSession, topic_path: str, ranges: dict[tuple[str, int],
     if fmt == "kafka":
         from sales_engine.operators.messages import bronze_from_records
 
-        bronze_from_records(selected).write.mode("append").partitionBy("jour").parquet(bronze_path)
+        write_batch(bronze_from_records(selected), 0, bronze_path, checkpoint, ["jour"])
         return
     ingest(selected, bronze_path, checkpoint, available_now=True).awaitTermination()
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Sale events written by a stream of enriched lines."""
-    return spark.read.schema(EVENT_SCHEMA).parquet(path)
+    return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_SCHEMA.names)

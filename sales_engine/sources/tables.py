@@ -4,19 +4,20 @@ Bronze is read with its declared schema: Parquet partition discovery would
 otherwise turn day keys into dates. Silver is written in replace mode; a write
 may add columns, and columns the stored table has but the new rows lack are kept
 as nulls (the stored columns come first, in their stored order). A type change of
-a stored column is an error. On Parquet a replace is not atomic, a Delta location
-makes it so; Silver can always be rebuilt from Bronze.
+a stored column is an error.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sales_engine.schemas import BRONZE_SCHEMA, SILVER_KEYS, SILVER_SCHEMA
-from sales_engine.session import path_exists
+from sales_engine.session import filesystem, has_data_files, path_exists
 
 
 class TableNotFound(FileNotFoundError):
@@ -27,6 +28,11 @@ def _missing(err: AnalysisException) -> bool:
     return err.getCondition() == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
 
 
+def _empty(spark: SparkSession, path: str, err: AnalysisException) -> bool:
+    """Whether a read failed only because the folder has no data file, as after writing no rows by day."""
+    return err.getCondition() == "UNABLE_TO_INFER_SCHEMA" and not has_data_files(spark, path)
+
+
 def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The whole current Bronze table with the 13 declared columns and types.
 
@@ -41,6 +47,17 @@ def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
         if _missing(err):
             raise TableNotFound(f"Bronze table not found at {path}") from err
         raise
+    except Exception as err:
+        if "onflicting partition column names" not in str(err):
+            raise
+        # Days that ingestion has appended to also hold a folder for each micro-batch.
+        days = f"{path.rstrip('/')}/jour=*"
+        reader = reader.option("basePath", path)
+        return _bronze_columns(reader.load(f"{days}/*.parquet")).unionByName(_bronze_columns(reader.load(f"{days}/*=*")))
+    return _bronze_columns(df)
+
+
+def _bronze_columns(df: DataFrame) -> DataFrame:
     return df.select(*BRONZE_SCHEMA.names)
 
 
@@ -64,11 +81,11 @@ def load_text_day(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 def read_silver(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The latest Silver at ``path`` with its stored columns; an empty Silver-shaped frame
-    when the location does not exist. Any other read failure raises."""
+    when the location does not exist or holds no data. Any other read failure raises."""
     try:
         df = load_text_day(spark, path, fmt)
     except AnalysisException as err:
-        if _missing(err):
+        if _missing(err) or _empty(spark, path, err):
             return spark.createDataFrame([], SILVER_SCHEMA)
         raise
     keys = [k for k in SILVER_KEYS if k in df.columns]
@@ -119,15 +136,30 @@ def write_silver(spark: SparkSession, silver: DataFrame, path: str, fmt: str = "
 
     The new rows never read the location they replace: only its schema is looked
     up, before the write. Returns the arranged rows that were written.
+
+    On Delta the replacement is one commit. Elsewhere the new table is written beside the old
+    one and takes its place when it is complete, so a failed write leaves the old table. The
+    replaced table stays beside it as ``<path>.replaced-<time>`` until its owner removes it.
     """
     arranged = widen_to(silver, stored_schema(spark, path, fmt))
-    writer = arranged.write.format(fmt).mode("overwrite")
     if fmt == "delta":
-        writer = writer.option("mergeSchema", "true")
-    writer.save(path)
+        arranged.write.format(fmt).mode("overwrite").option("mergeSchema", "true").save(path)
+        return arranged
+    place, stamp = path.rstrip("/"), time.time_ns()
+    arranged.write.format(fmt).save(f"{place}.new-{stamp}")
+    if path_exists(spark, place):
+        _rename(spark, place, f"{place}.replaced-{stamp}")
+    _rename(spark, f"{place}.new-{stamp}", place)
     return arranged
 
 
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    fs, source = filesystem(spark, old)
+    _, target = filesystem(spark, new)
+    if not fs.rename(source, target):
+        raise OSError(f"cannot rename {old} to {new}")
+
+
 def upsert_silver_days(spark: SparkSession, silver: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Merge a fresh rollup into a day-partitioned Silver: the days present in ``silver``
     (null day included) are replaced whole, every other day stays as it is.
@@ -139,10 +171,12 @@ def upsert_silver_days(spark: SparkSession, silver: DataFrame, path: str, fmt: s
     """
     arranged = widen_to(silver, stored_schema(spark, path, fmt))
     cols = [c for c in arranged.columns if c != "jour"] + ["jour"]
+    # Adaptive execution splits large days and joins small ones, so a day's files follow its size.
+    writer = arranged.select(*cols).hint("rebalance", "jour").write.format(fmt)
+    if fmt == "delta":
+        writer = writer.option("mergeSchema", "true")
     (
-        arranged.select(*cols)
-        .write.format(fmt)
-        .mode("overwrite")
+        writer.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("jour")
         .save(path)
@@ -154,7 +188,7 @@ def has_data(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
 
     A location that exists but cannot be read raises.
     """
-    if not path_exists(spark, path):
+    if not (has_data_files(spark, path) if fmt == "parquet" else path_exists(spark, path)):
         return spark.range(1).select(F.lit(False).alias("has_data"))
     silver = spark.read.format(fmt).load(path)
     return spark.range(1).select(silver.limit(1).exists().alias("has_data"))

@@ -48,6 +48,7 @@ def read_records(
         # Split offset ranges so parsing is not limited to one task per topic partition.
         opts.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
         return reader.format("kafka").options(**opts).load()
+    opts.setdefault("recursiveFileLookup", "true")
     if stream:
         path, extra = _file_source(spark, path)
         opts = {**extra, **opts}
@@ -80,13 +81,15 @@ def publish(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     topic: str = DEFAULT_TOPIC,
+    batch: str | None = None,
 ) -> None:
     """Publish messages (a ``value`` column of JSON text or bytes) without a key.
 
     To Kafka the rows go as they are; to a folder they are appended in the record
     layout (null key, UTF-8 bytes, topic name), so the folder reads back as a topic.
     Only a broker assigns partitions and offsets: records published to a folder have
-    none, so position-based dedupe and gap checks do not apply to them.
+    none, so position-based dedupe and gap checks do not apply to them. With ``batch`` the
+    records of a folder get a subfolder of this name, and publishing it again replaces them.
     """
     value = F.col("value").cast("binary")
     if fmt == "kafka":
@@ -102,4 +105,8 @@ def publish(
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    records.write.format(fmt).options(**(options or {})).mode("append").save(path)
+    writer = records.write.format(fmt).options(**(options or {}))
+    if batch:
+        writer.mode("overwrite").save(f"{path.rstrip('/')}/{batch}")
+    else:
+        writer.mode("append").save(path)

@@ -18,7 +18,7 @@ from sales_engine.operators.messages import (
     valid_records,
 )
 from sales_engine.session import has_data_files
-from sales_engine.streaming.sinks import append_partitioned, checkpoint_used, start_batches
+from sales_engine.streaming.sinks import append_partitioned, checkpoint_used, start_batches, write_batch
 
 
 class SinkCheckpointMismatch(RuntimeError):
@@ -55,7 +55,8 @@ def ingest(
     Each record becomes one Bronze row, malformed ones included (as nulls); each
     micro-batch is stamped with its processing time. Progress is kept in
     ``checkpoint``, so a restart continues where the last run stopped and late sales
-    land in their own day. ``dedupe_positions`` drops records delivered twice at the
+    land in their own day. A Parquet Bronze has a partition for each day and micro-batch; rows
+    from elsewhere join it through ``write_batch``. ``dedupe_positions`` drops records delivered twice at the
     same topic position, remembering seen positions in the query state. By default
     every position is remembered (exact, state grows with the topic); with
     ``dedupe_within`` (for example ``"7 days"``) a position is forgotten once the broker
@@ -75,7 +76,7 @@ def ingest(
     bronze = bronze_from_records(records, clock)
     return start_batches(
         bronze,
-        append_partitioned(bronze_path, ["jour"], fmt, files_per_day, writer_id=checkpoint),
+        append_partitioned(bronze_path, checkpoint, ["jour"], fmt, files_per_day),
         checkpoint,
         available_now=available_now,
         processing_time=processing_time,
@@ -96,7 +97,8 @@ def ingest_with_quarantine(
     allow_existing: bool = False,
 ) -> StreamingQuery:
     """Validate records as they arrive: bad ones go to the quarantine table with their
-    reason, valid ones to Bronze. Both writes of a micro-batch share one commit marker."""
+    reason, valid ones to Bronze. A micro-batch that fails between the two writes is written
+    again as a whole, and replaces what it wrote before."""
     spark = records.sparkSession
     guard_sink(spark, bronze_path, checkpoint, allow_existing)
     guard_sink(spark, quarantine_path, checkpoint, allow_existing)
@@ -105,9 +107,9 @@ def ingest_with_quarantine(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            quarantine_rows(batch).write.format(fmt).mode("append").save(quarantine_path)
+            write_batch(quarantine_rows(batch), batch_id, quarantine_path, checkpoint, fmt=fmt)
             good = to_bronze(parse_sales(valid_records(batch), keep=["_stamp"]), F.col("record__stamp"))
-            good.write.format(fmt).mode("append").partitionBy("jour").save(bronze_path)
+            write_batch(good, batch_id, bronze_path, checkpoint, ["jour"], fmt)
         finally:
             batch.unpersist()
 

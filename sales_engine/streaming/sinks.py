@@ -1,14 +1,15 @@
 """Micro-batch writers.
 
-Bronze and the other append-only tables are written with ``foreachBatch`` and plain
-batch appends, so they stay ordinary folders that any reader (and later batch
-appends) can use. Each micro-batch leaves a commit marker in the query's own
-checkpoint; a batch that is replayed after a failure and finds its marker is
-skipped, so no batch is written twice.
+Bronze and the other append-only tables are written with ``foreachBatch`` as ordinary
+partitioned folders that any reader can use. Each micro-batch has a partition of its
+own, so a batch that is replayed after a failure replaces what it wrote before. Each
+finished batch also leaves a marker in the query's own checkpoint, which saves the
+replay where nothing is left to do.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ def checkpoint_used(spark: SparkSession, checkpoint: str) -> bool:
 
 
 MARKERS_KEPT = 100
+# Partition column that holds the micro-batch of each row.
+BATCH_COLUMN = "ingest_batch"
 
 
 def once_per_batch(checkpoint: str, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
@@ -84,35 +87,50 @@ def start_batches(
 def spread_by(batch: DataFrame, partition_by: list[str], files_per_partition: int) -> DataFrame:
     """Spread a batch over (partition values, salt) with ``files_per_partition`` salt values,
     so a partitioned write makes at most that many files per partition value, and a large
-    partition value is still written by several tasks."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in batch.columns]), F.lit(files_per_partition))
-    return batch.repartition(*[F.col(c) for c in partition_by], salt)
+    partition value is still written by several tasks. The salt goes by row, so that equal
+    rows are spread too."""
+    salted = batch.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(files_per_partition)))
+    return salted.repartition(*[F.col(c) for c in partition_by], "_salt").drop("_salt")
+
+
+def batch_label(writer_id: str, batch_id: int) -> str:
+    """A name for one micro-batch of one streaming query, the same on every replay."""
+    return f"{hashlib.sha256(writer_id.encode()).hexdigest()[:12]}-{batch_id}"
+
+
+def write_batch(
+    batch: DataFrame, batch_id: int, path: str, writer_id: str, partition_by: list[str] | None = None, fmt: str = "parquet"
+) -> None:
+    """Add a micro-batch to the table at ``path`` exactly once, however often it is replayed.
+
+    ``writer_id`` names the streaming query, such as its checkpoint. Each batch has a partition of
+    its own (``BATCH_COLUMN``), below those of ``partition_by``, and a replay replaces it. On Delta
+    the table's log recognises the batch instead.
+    """
+    if fmt == "delta":
+        writer = batch.write.format(fmt).mode("append").option("txnAppId", writer_id).option("txnVersion", batch_id)
+        partitions = partition_by or []
+    else:
+        labelled = batch.withColumn(BATCH_COLUMN, F.lit(batch_label(writer_id, batch_id)))
+        writer = labelled.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        partitions = [*(partition_by or []), BATCH_COLUMN]
+    (writer.partitionBy(*partitions) if partitions else writer).save(path)
 
 
 def append_partitioned(
     path: str,
+    writer_id: str,
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
     files_per_partition: int | None = None,
-    writer_id: str | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """A batch writer that appends the batch to ``path``, partitioned by ``partition_by``
-    (at most ``files_per_partition`` files per partition value and batch, when given).
-
-    On Delta, ``writer_id`` (one per streaming query, such as its checkpoint) makes each
-    batch's append idempotent in the table's own log, which also covers a crash between
-    the append and the batch's commit marker.
-    """
+    """A batch writer that adds each batch to ``path`` once (see ``write_batch``), with at most
+    ``files_per_partition`` files per partition value and batch, when given."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if partition_by and files_per_partition:
             batch = spread_by(batch, partition_by, files_per_partition)
-        writer = batch.write.format(fmt).mode("append")
-        if fmt == "delta" and writer_id:
-            writer = writer.option("txnAppId", writer_id).option("txnVersion", batch_id)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
+        write_batch(batch, batch_id, path, writer_id, partition_by, fmt)
 
     return write
 
@@ -126,14 +144,16 @@ def append_versions(
     """A batch writer for the updated rows of a streaming aggregation: appends them with
     the batch id, so the latest version of each key can be read back. ``partition_by``
     lays the versions out by a key column (such as the day) for pruned reads; each batch
-    then writes at most ``files_per_partition`` files per value."""
+    then writes at most ``files_per_partition`` files per value. Its values must not be
+    empty texts, which a folder name cannot tell from null. A replayed batch repeats its
+    versions, which changes no result."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         versions = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        writer = versions.write.format(fmt).mode("append")
         if partition_by:
-            writer = spread_by(versions, partition_by, files_per_partition).write.format(fmt).mode("append").partitionBy(*partition_by)
-        writer.save(path)
+            versions = spread_by(versions, partition_by, files_per_partition)
+        writer = versions.write.format(fmt).mode("append")
+        (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
 
     return write
 

@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -60,3 +61,18 @@ def test_label_exact_for_large_amounts(spark, vals):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     got = [r.l for r in df.select(money_label(F.col("x")).alias("l")).collect()]
     assert got == [format(v, ",.2f") + " €" for v in vals]
+
+
+def test_tiny_and_huge_amounts_are_summed_without_loss(spark):
+    tiny = spark.createDataFrame([(1e-7,)] * 10, "x double")
+    assert tiny.agg(money_sum(F.col("x"))).first()[0] == pytest.approx(1e-6)
+    # One huge amount must not make the others' sum depend on their order.
+    cents = [0.1] * 10 + [0.2] * 10
+    mixed = spark.createDataFrame([(x,) for x in [*cents, 2.0**52]], "x double")
+    assert mixed.agg(money_sum(F.col("x"))).first()[0] == 2.0**52 + 3.0
+
+
+def test_large_amounts_are_rounded_to_cents(spark):
+    values = [50000000000000.015625, -50000000000000.015625, 2.0**51 + 0.5, 2.0**46 + 0.484375, 2.0**60]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select(round_half_even_exact(F.col("x"))).collect()
+    assert [r[0] for r in rows] == [round(v, 2) for v in values]

@@ -6,6 +6,7 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sales_engine.operators.messages import classify_records, decode_payloads, parse_sales
 
@@ -134,3 +135,36 @@ def test_parse_matches_brute_force_on_topic_sample(spark, sf0001):
             exp = o.get(k)
             if isinstance(exp, str):
                 assert getattr(got, k) == exp
+
+
+def _obj(**changed):
+    sale = {"vente_id": 1, "client_id": 2, "produit_id": 3, "timestamp": "2026-03-05T10:00:00", "quantite": 1, "montant": 7.5}
+    return sale | {k: "x" for k in ("client_nom", "produit_nom", "categorie", "pays", "segment")} | changed
+
+
+def test_only_one_complete_object_is_a_sale(spark):
+    good = _obj()
+    text = json.dumps(good)
+    broken = [text + " junk", text + text, text + ",", text.replace('"', "'"), "[" + text + "]", text[:-1]]
+    records = records_from_texts(spark, [text, *broken])
+    rows = parse_sales(records).collect()
+    assert rows[0].vente_id == good["vente_id"] and all(v is None for row in rows[1:] for v in row)
+    reasons = {r.offset: r.reason for r in classify_records(records).collect()}
+    assert reasons == {0: None} | {i: "not_json_object" for i in range(1, 7)}
+
+
+def test_quoted_amounts_are_no_numbers(spark):
+    text = json.dumps(_obj(montant=7.5))
+    amounts = ["NaN", '"NaN"', '"Infinity"', '"7.5"', "8"]
+    rows = parse_sales(records_from_texts(spark, [text.replace("7.5", a) for a in amounts])).collect()
+    assert math.isnan(rows[0].montant) and [r.montant for r in rows[1:]] == [None, None, None, 8.0]
+    assert all(r.client_id is not None for r in rows)
+
+
+def test_amounts_that_are_not_finite_survive_encoding(spark):
+    from sales_engine.operators.sales import encode_sales
+
+    name = 'a "montant":"NaN" b'
+    sales = parse_sales(records_from_texts(spark, [json.dumps(_obj(montant=7.5, produit_nom=name)).replace("7.5", "NaN")]))
+    back = parse_sales(encode_sales(sales).select(F.col("value").cast("binary").alias("value"))).first()
+    assert math.isnan(back.montant) and back.produit_nom == name

@@ -9,7 +9,7 @@ from sales_engine.sources.tables import read_bronze
 from sales_engine.sources.topic import read_records
 from sales_engine.streaming.ingest import SinkCheckpointMismatch, ingest
 
-from helpers import records_from_texts
+from helpers import multiset, records_from_texts
 
 
 def _msg(i, day):
@@ -248,3 +248,105 @@ def test_quarantine_stream_splits_records(spark, sf0001, work):
     assert good.count() + bad.count() == recs.count()
     expected = bronze_from_records(valid_records(classify_records(recs))).drop("date_ingestion")
     assert multiset(good.collect()) == multiset(expected.collect())
+
+
+def _with(day, client=1, amount=6000.0):
+    return json.dumps(json.loads(_msg(1, "2026-03-05")) | {"timestamp": day, "client_id": client, "montant": amount})
+
+
+def _land_days(spark, topic):
+    """Three landed files, so three micro-batches, with null, empty and real sale times in each."""
+    for i in range(3):
+        rows = [_with(None), _with(""), _with(""), _with("2026-03-05T10:00:00"), "junk"]
+        records_from_texts(spark, rows, start_offset=10 * i).coalesce(1).write.mode("append").parquet(topic)
+    return read_records(spark, topic, stream=True, options={"maxFilesPerTrigger": "1"})
+
+
+def test_empty_and_null_days_stay_complete_in_live_tables(spark, work):
+    from sales_engine.operators.silver import customer_daily
+    from sales_engine.streaming import rollups
+
+    stream = _land_days(spark, f"{work}/topic")
+    rollups.stream_customer_daily(stream, f"{work}/silver", f"{work}/ck1", available_now=True).awaitTermination()
+    ingest(stream, f"{work}/bronze", f"{work}/ck2", available_now=True).awaitTermination()
+    live = rollups.read_stream_silver(spark, f"{work}/silver")
+    assert multiset(live.collect()) == multiset(customer_daily(read_bronze(spark, f"{work}/bronze")).collect())
+    assert live.agg(F.sum("nb_achats")).first()[0] == 15
+    rollups.stream_daily_kpis(stream, f"{work}/kpis", f"{work}/ck3", available_now=True).awaitTermination()
+    volumes = {r.jour: r.volume for r in rollups.read_daily_kpis(spark, f"{work}/kpis").collect()}
+    assert volumes == {None: 6, "": 6, "2026-03-05": 3}
+
+
+def test_one_alert_per_pair_with_an_empty_day(spark, work):
+    from sales_engine.streaming import rollups
+
+    rollups.spend_threshold_alerts(_land_days(spark, f"{work}/topic"), f"{work}/alerts", f"{work}/ck", available_now=True).awaitTermination()
+    alerts = rollups.read_alerts(spark, f"{work}/alerts").collect()
+    assert sorted((r.client_id, r.jour) for r in alerts) == [(1, ""), (1, "2026-03-05")]
+
+
+def _fail_once(monkeypatch, module, name):
+    """Make a function fail at its first call."""
+    real, calls = getattr(module, name), []
+
+    def fail_first(*args, **kwargs):
+        calls.append(name)
+        if len(calls) == 1:
+            raise OSError("broken off for the test")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(module, name, fail_first)
+
+
+def test_a_batch_that_fails_after_its_write_is_not_written_twice(spark, work, monkeypatch):
+    from sales_engine.streaming import sinks
+
+    topic, bronze, ck = f"{work}/topic", f"{work}/bronze", f"{work}/ck"
+    records_from_texts(spark, [_msg(i, "2026-03-05") for i in range(5)] + ["junk"]).write.parquet(topic)
+    _fail_once(monkeypatch, sinks, "touch")
+    with pytest.raises(Exception, match="broken off"):
+        _run(spark, topic, bronze, ck)
+    assert read_bronze(spark, bronze).count() == 6
+    _run(spark, topic, bronze, ck)
+    assert read_bronze(spark, bronze).count() == 6
+
+
+def test_quarantine_that_fails_between_its_writes_is_not_written_twice(spark, work, monkeypatch):
+    from sales_engine.streaming import ingest as ingestion
+
+    topic = f"{work}/topic"
+    records_from_texts(spark, [_msg(1, "2026-03-05"), "junk", "more junk"]).write.parquet(topic)
+
+    def run():
+        stream = read_records(spark, topic, stream=True)
+        ingestion.ingest_with_quarantine(stream, f"{work}/bronze", f"{work}/bad", f"{work}/ck", available_now=True).awaitTermination()
+
+    _fail_once(monkeypatch, ingestion, "to_bronze")
+    with pytest.raises(Exception, match="broken off"):
+        run()
+    run()
+    assert spark.read.parquet(f"{work}/bad").count() == 2 and read_bronze(spark, f"{work}/bronze").count() == 1
+
+
+def test_a_replayed_publication_replaces_its_records(spark, work):
+    from sales_engine.sources.topic import publish
+
+    rows = spark.createDataFrame([(_msg(i, "2026-03-05"),) for i in range(4)], "value string")
+    for _ in range(2):
+        publish(rows, f"{work}/topic", batch="query-0")
+    publish(rows, f"{work}/topic", batch="query-1")
+    assert read_records(spark, f"{work}/topic").count() == 8
+
+
+def test_equal_rows_are_spread_over_tasks(spark):
+    from sales_engine.streaming.sinks import spread_by
+
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+
+    junk = spark.range(400).selectExpr("cast(null as string) as jour", "'junk' as text")
+    tasks = spread_by(junk, ["jour"], 8).groupBy(F.spark_partition_id()).count()
+    try:
+        assert tasks.count() >= 4
+    finally:
+        spark.conf.unset(coalesce)
