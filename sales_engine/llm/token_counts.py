@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # How the byte-level vocabularies split text before looking for pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A task starts a new trie at this size, which bounds its memory. The counts don't depend on it.
-MAX_NODES = 500_000
+MAX_NODES = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,13 +44,15 @@ class PretokenTrie:
     """
 
     def __init__(self, scores: dict[bytes, float], max_nodes: int = MAX_NODES):
-        self.scores, self.max_nodes = scores, max_nodes
-        self.longest = max(map(len, scores))
+        self.max_nodes = max_nodes
+        # Scores of pieces, and minus infinity for what only begins a piece.
+        self.pieces = {piece[:end]: -math.inf for piece in scores for end in range(1, len(piece))} | scores
         self.clear()
 
     def clear(self) -> None:
         self.children: dict[int, int] = {}
-        self.best = [(0.0, 0)]
+        # Per node: best score, its tokens, and where the pieces start that may still go on.
+        self.best: list[tuple[float, int, tuple[int, ...]]] = [(0.0, 0, ())]
         self.counts: dict[str, int] = {}
 
     def count(self, pretoken: str) -> int:
@@ -63,20 +65,21 @@ class PretokenTrie:
         return known
 
     def _insert(self, word: bytes) -> int:
-        children, best, get = self.children, self.best, self.scores.get
-        node, path = 0, [(0.0, 0)]
+        children, best, get = self.children, self.best, self.pieces.get
+        node, path = 0, [best[0]]
         for end, byte in enumerate(word, 1):
             child = children.get(node << 8 | byte)
             if child is None:
-                top, tokens = -math.inf, 0
-                for start in range(max(0, end - self.longest), end):
+                top, tokens, open_starts = -math.inf, 0, []
+                for start in (*path[-1][2], end - 1):
                     score = get(word[start:end])
                     if score is not None:
-                        before, n = path[start]
+                        open_starts.append(start)
+                        before, n, _ = path[start]
                         if before + score > top or before + score == top and n + 1 < tokens:
                             top, tokens = before + score, n + 1
                 child = len(best)
-                best.append((top, tokens))
+                best.append((top, tokens, tuple(open_starts)))
                 children[node << 8 | byte] = child
             node = child
             path.append(best[node])
