@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 # Labelled rows that training reads at most, of each kind. Scoring has no such limit.
 MAX_EXAMPLES = 10_000
+STEM_BYTES, STEM_SALT = 4, 1
 # ASCII characters other than letters end a word.
 TO_SPACES = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in range(256))
 
 
 def word_hashes(text: str | None) -> set[int]:
-    """Hashes of the distinct lower-case words."""
-    return set(map(crc32, set((text or "").lower().encode("utf-8", "replace").translate(TO_SPACES).split())))
+    """Hashes of the distinct lower-case words and of their first bytes, which inflected forms share."""
+    words = set((text or "").lower().encode("utf-8", "replace").translate(TO_SPACES).split())
+    return set(map(crc32, words)) | {crc32(stem, STEM_SALT) for stem in {word[:STEM_BYTES] for word in words}}
 
 
 def _hash_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -37,7 +39,7 @@ def _hash_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 @dataclass
 class ToxicityModel:
-    """Logistic regression on the presence of words."""
+    """Logistic regression on the presence of words and stems."""
 
     weights: dict[int, float]
     bias: float
@@ -49,7 +51,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
 
 
-def select_words(toxic: list, unlabelled: list, least_z: float = 4.0, least_texts: int = 3, most: int = 2_000) -> np.ndarray:
+def select_words(toxic: list, unlabelled: list, least_z: float = 4.0, least_texts: int = 3, most: int = 500) -> np.ndarray:
     """Words whose share of texts differs clearly between toxic and unlabelled texts."""
     words, at = np.unique(np.concatenate([*toxic, *unlabelled, np.empty(0, np.int64)]), return_inverse=True)
     split = sum(map(len, toxic))
@@ -72,7 +74,7 @@ def presence(texts: list, words: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit(toxic: list, unlabelled: list, prior: float, steps: int = 800, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
+def fit(toxic: list, unlabelled: list, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Minimise the non-negative risk for texts given as arrays of word hashes.
 
     ``prior`` is the toxic share of the unlabelled texts. Without toxic examples every text scores
@@ -83,7 +85,7 @@ def fit(toxic: list, unlabelled: list, prior: float, steps: int = 800, rate: flo
         return ToxicityModel({}, float(min(-0.01, np.log(prior / (1 - prior)))))
     words = select_words(toxic, unlabelled)
     p, u = presence(toxic, words), presence(unlabelled, words)
-    theta = np.zeros(p.shape[1])
+    theta = np.zeros(p.shape[1], dtype=np.float32)
     theta[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
