@@ -392,6 +392,18 @@ def ingest_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_bronze(spark, f"{work}/bronze")
 
 
+def ingest_and_rebuild_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ingest and rebuild-silver commands twice; the second round finds nothing new."""
+    from sales_engine.__main__ import main
+
+    work = new_work_dir(spark, "commands")
+    for _ in range(2):
+        main(["ingest", "--topic", table_path(tables_dir, "messages_ventes"), "--bronze", f"{work}/bronze", "--checkpoint", f"{work}/checkpoint"])
+        if main(["rebuild-silver", "--bronze", f"{work}/bronze", "--silver", f"{work}/silver"]):
+            raise RuntimeError("rebuild-silver failed")
+    return tables.read_silver(spark, f"{work}/silver")
+
+
 def stream_dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "dedupe-ingest")
     query = ingestion.ingest(

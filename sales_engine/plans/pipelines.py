@@ -17,9 +17,9 @@ from sales_engine.streaming.ingest import ingest
 from sales_engine.streaming.sinks import write_batch
 
 
-def publish_sales(spark: SparkSession, lines: DataFrame, customers: DataFrame, products: DataFrame, topic_path: str, fmt: str = "parquet") -> None:
+def publish_sales(spark: SparkSession, lines: DataFrame, customers: DataFrame, products: DataFrame, topic_path: str | None, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Enrich, price and encode order lines, and publish one unkeyed message per line."""
-    publish(sales.encode_sales(sales.build_sales(lines, customers, products)), topic_path, fmt)
+    publish(sales.encode_sales(sales.build_sales(lines, customers, products)), topic_path, fmt, options)
 
 
 def read_published(spark: SparkSession, topic_path: str, fmt: str = "parquet") -> DataFrame:
@@ -27,10 +27,10 @@ def read_published(spark: SparkSession, topic_path: str, fmt: str = "parquet") -
     return parse_sales(read_records(spark, topic_path, fmt))
 
 
-def ingest_all(spark: SparkSession, topic_path: str, bronze_path: str, checkpoint: str, *, fmt: str = "parquet", allow_existing: bool = False, options: dict[str, str] | None = None) -> None:
+def ingest_all(spark: SparkSession, topic_path: str | None, bronze_path: str, checkpoint: str, *, fmt: str = "parquet", allow_existing: bool = False, options: dict[str, str] | None = None, table_fmt: str = "parquet") -> None:
     """Drain the topic into Bronze with a bounded streaming run and wait for it."""
     records = read_records(spark, topic_path, fmt, options, stream=True)
-    ingest(records, bronze_path, checkpoint, available_now=True, allow_existing=allow_existing).awaitTermination()
+    ingest(records, bronze_path, checkpoint, available_now=True, allow_existing=allow_existing, fmt=table_fmt).awaitTermination()
 
 
 @dataclass
@@ -41,26 +41,26 @@ class Rebuild:
     preview: DataFrame
 
 
-def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str, *, show_preview: bool = False) -> Rebuild:
+def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str, *, show_preview: bool = False, table_fmt: str = "parquet") -> Rebuild:
     """Roll all of Bronze up to Silver and replace the stored Silver table.
 
     A missing Bronze fails before anything is written. The preview reads the
     written Silver back instead of recomputing the rollup from Bronze.
     """
-    bronze = read_bronze(spark, bronze_path)
-    write_silver(spark, customer_daily(bronze), silver_path)
-    stored = read_silver(spark, silver_path)
+    bronze = read_bronze(spark, bronze_path, table_fmt)
+    write_silver(spark, customer_daily(bronze), silver_path, table_fmt)
+    stored = read_silver(spark, silver_path, table_fmt)
     preview = gold.top_customer_days(stored)
     if show_preview:
         preview.show(truncate=False)
     return Rebuild(silver=stored, preview=preview)
 
 
-def changed_days(bronze: DataFrame, since) -> list:
-    """Day keys (null included) that received Bronze rows after ``since``; one value per day
-    reaches the driver."""
-    rows = bronze.where(F.col("date_ingestion") > F.lit(since).cast("timestamp")).select("jour").distinct().collect()
-    return [r.jour for r in rows]
+def rows_of_changed_days(bronze: DataFrame, since) -> DataFrame:
+    """All Bronze rows of the day keys (null included) that received rows after ``since``."""
+    changed = bronze.where(F.col("date_ingestion") > F.lit(since).cast("timestamp"))
+    days = changed.select(F.col("jour").alias("changed_day")).distinct()
+    return bronze.join(days, bronze["jour"].eqNullSafe(days["changed_day"]), "left_semi")
 
 
 def refresh_silver_days(spark: SparkSession, bronze_path: str, silver_path: str, since, fmt: str = "parquet") -> DataFrame:
@@ -68,24 +68,17 @@ def refresh_silver_days(spark: SparkSession, bronze_path: str, silver_path: str,
     the time of the last rebuild) and merge them into the day-partitioned Silver.
 
     Late sales land in old days, so those days are recomputed whole; other days keep
-    their stored rows. On day-partitioned Bronze the rollup reads only the changed day
-    partitions. Returns the stored Silver read back.
+    their stored rows. Returns the stored Silver read back.
     """
     bronze = read_bronze(spark, bronze_path, fmt)
-    days = changed_days(bronze, since)
-    if days:
-        known = [d for d in days if d is not None]
-        wanted = F.col("jour").isin(known) if known else F.lit(False)
-        if None in days:
-            wanted = wanted | F.col("jour").isNull()
-        upsert_silver_days(spark, customer_daily(bronze.where(wanted)), silver_path, fmt)
+    upsert_silver_days(spark, customer_daily(rows_of_changed_days(bronze, since)), silver_path, fmt)
     return read_silver(spark, silver_path, fmt)
 
 
-def catch_up(spark: SparkSession, topic_path: str, bronze_path: str, checkpoint: str, silver_path: str, fmt: str = "parquet") -> Rebuild:
+def catch_up(spark: SparkSession, topic_path: str | None, bronze_path: str, checkpoint: str, silver_path: str, fmt: str = "parquet", *, options: dict[str, str] | None = None, table_fmt: str = "parquet") -> Rebuild:
     """After downtime: append the topic to the existing Bronze, then rebuild Silver over it."""
-    ingest_all(spark, topic_path, bronze_path, checkpoint, fmt=fmt, allow_existing=True)
-    return rebuild_silver(spark, bronze_path, silver_path)
+    ingest_all(spark, topic_path, bronze_path, checkpoint, fmt=fmt, allow_existing=True, options=options, table_fmt=table_fmt)
+    return rebuild_silver(spark, bronze_path, silver_path, table_fmt=table_fmt)
 
 
 def lines_to_kpis(spark: SparkSession, lines: DataFrame, customers: DataFrame, products: DataFrame, work: str) -> DataFrame:
