@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_engine.operators import analytics, approx, churn, customers, gold, messages, quality, sales
+from sales_engine.operators import analytics, anomalies, approx, churn, cleaning, customers, gold, messages, quality, recommendations, sales
 from sales_engine.operators.silver import customer_daily as rollup
 from sales_engine.plans import pipelines
 from sales_engine.schemas import LINE_SCHEMA
@@ -132,6 +132,13 @@ def day_range_rollup(spark: SparkSession, bronze_path: str, first_day: str, last
     return rollup(b.where(F.col("jour").between(first_day, last_day)))
 
 
+def cleaned_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cleaned Silver, the dropped rows with their reason, and a report of both."""
+    return pipelines.clean_silver(
+        bronze(spark, tables_dir), load(spark, tables_dir, "comptes_clients"), new_work_dir(spark, "cleaned-silver")
+    )
+
+
 def tolerant_silver_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_silver(spark, table_path(tables_dir, "silver_ancien"))
 
@@ -301,6 +308,14 @@ def customer_purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_purchase_gaps(bronze(spark, tables_dir))
 
 
+def frequently_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommendations.frequently_bought_together(bronze(spark, tables_dir))
+
+
+def revenue_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.revenue_anomaly_alerts(bronze(spark, tables_dir))
+
+
 # --- data quality -------------------------------------------------------------
 
 
@@ -457,6 +472,12 @@ def spend_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.read_alerts(spark, f"{work}/alerts")
 
 
+def stream_ingestion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "ingestion-metrics")
+    rollups.stream_ingestion_metrics(record_stream(spark, tables_dir), f"{work}/minutes", f"{work}/checkpoint", available_now=True).awaitTermination()
+    return rollups.read_ingestion_metrics(spark, f"{work}/minutes")
+
+
 def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.read_table_stream(spark, table_path(tables_dir, "lignes_commande"), LINE_SCHEMA)
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_engine.operators import gold, sales
+from sales_engine.operators import cleaning, gold, sales
 from sales_engine.operators.messages import parse_sales
 from sales_engine.operators.silver import customer_daily
 from sales_engine.schemas import EVENT_SCHEMA
@@ -56,6 +56,24 @@ def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str, *, s
     return Rebuild(silver=stored, preview=preview)
 
 
+def clean_silver(bronze: DataFrame, accounts: DataFrame, out_dir: str) -> DataFrame:
+    """Write the cleaned Silver and return it read back (see ``operators.cleaning``).
+
+    Below ``out_dir``, a new folder, are ``silver``, ``dropped`` (unusable rows with their reason)
+    and ``report``: one row whose ``kept``, ``repeated`` and ``dropped`` add up to the Bronze rows.
+    """
+    spark = bronze.sparkSession
+    marked = cleaning.with_drop_reason(bronze)
+    usable = marked.where(F.col("reason").isNull())
+    cleaning.cleaned_silver(usable, accounts).write.parquet(f"{out_dir}/silver")
+    marked.where(F.col("reason").isNotNull()).write.parquet(f"{out_dir}/dropped")
+    silver = spark.read.parquet(f"{out_dir}/silver")
+    kept = silver.agg(F.coalesce(F.sum("nb_achats"), F.lit(0))).scalar()
+    report = marked.agg(F.count_if(F.col("reason").isNull()).alias("usable"), F.count("reason").alias("dropped"))
+    report.select(kept.alias("kept"), (F.col("usable") - kept).alias("repeated"), "dropped").write.parquet(f"{out_dir}/report")
+    return silver
+
+
 def rows_of_changed_days(bronze: DataFrame, since) -> DataFrame:
     """All Bronze rows of the day keys (null included) that received rows after ``since``."""
     changed = bronze.where(F.col("date_ingestion") > F.lit(since).cast("timestamp"))
