@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _HOUR = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}"
 _ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-_LOCAL_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?$"
+_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
 
 def day_key(sale_time: Column) -> Column:
@@ -45,21 +45,8 @@ def zoneless_instant_utc(sale_time: Column) -> Column:
     Null for any other layout or an impossible date or time. Independent of the
     session time zone.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(sale_time, _LOCAL_TIME, i)
-
-    frac = part(7)
-    secs = F.concat(part(6), F.when(frac == "", F.lit("")).otherwise(frac)).try_cast("decimal(8,6)")
-    ts = F.try_make_timestamp(
-        part(1).try_cast("int"),
-        part(2).try_cast("int"),
-        part(3).try_cast("int"),
-        part(4).try_cast("int"),
-        part(5).try_cast("int"),
-        secs,
-        F.lit("UTC"),
-    )
-    return F.when(sale_time.rlike(_LOCAL_TIME) & (part(6).cast("int") < 60), ts)
+    instant = F.concat(sale_time, F.lit("Z")).try_cast("timestamp")
+    return F.when(sale_time.rlike(_LOCAL_TIME), instant)
 
 
 def utc_date_of(instant: Column) -> Column:
