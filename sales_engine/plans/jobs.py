@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_engine.operators import analytics, anomalies, approx, churn, cleaning, customers, gold, messages, quality, recommendations, sales
+from sales_engine.operators import analytics, anomalies, approx, churn, cleaning, customers, drift, gold, messages, quality, recommendations, sales
 from sales_engine.operators.silver import customer_daily as rollup
 from sales_engine.plans import pipelines
 from sales_engine.schemas import LINE_SCHEMA
@@ -102,6 +102,11 @@ def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.offset_gap_report(records(spark, tables_dir))
 
 
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field and kind of value in the topic's payloads, declared or not."""
+    return drift.payload_fields(parsed_records(spark, tables_dir))
+
+
 def late_sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.late_sales_by_day(parsed_records(spark, tables_dir))
 
