@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_engine.schemas import RECORD_SCHEMA
+from sales_engine.session import filesystem
 
 # Name of the sales topic the producer publishes to.
 DEFAULT_TOPIC = "ventes_stream"
-from sales_engine.session import filesystem
+# Session setting: partitions over which batch jobs spread topic records before parsing them.
+PARTITIONS_SETTING = "spark.sales_engine.topicPartitions"
 
 
 def _file_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
@@ -61,18 +63,15 @@ def read_table_stream(spark: SparkSession, path: str, schema, fmt: str = "parque
     return spark.readStream.format(fmt).schema(schema).options(**{**extra, **(options or {})}).load(base)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch input that arrives in fewer partitions than the cluster has cores.
+def spread(records: DataFrame) -> DataFrame:
+    """Records in as many partitions as the session setting ``PARTITIONS_SETTING`` names.
 
-    JSON parsing and validation are CPU-bound per record; a small topic export in one
-    Parquet row group would otherwise be parsed by one task. Inputs already split into
-    at least ``min_partitions`` (default: the default parallelism) pass unchanged, so a
-    large landing never pays for the extra shuffle.
+    JSON parsing is CPU-bound per record, and a topic export in one Parquet row group is
+    otherwise parsed by one task. Spreading shuffles all payloads, so without the setting the
+    records stay as they are scanned.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = records.sparkSession.conf.get(PARTITIONS_SETTING, None)
+    return records.repartition(int(partitions)) if partitions else records
 
 
 def publish(
