@@ -5,6 +5,8 @@ keys, and long hexadecimal strings. Further secrets have no fixed form, but unli
 counters they are random. Each long string of letters and digits is read in the encoding that its
 characters suggest, and goes through a battery of tests for randomness: equal use of the alphabet
 (chi-squared), runs in the upper and lower half of the alphabet, and correlation of neighbours.
+Names and values around ``=`` are separate strings. So are the parts of a path, which as a whole fits
+no encoding.
 
 A string is dismissed when the tests reject that it is random. With many strings some random ones
 would be rejected by chance, so the rejections are bounded by false-discovery control (Benjamini
@@ -26,8 +28,11 @@ KINDS = {
     "assign": (ASSIGN, 6),
     "access": (r"AKIA[A-Z0-9]{16,}", 20),
     "hex": (r"[0-9a-f]{24,}", 24),
-    "random": (r"[A-Za-z0-9+/_=-]{20,}", 20),
+    # An equals sign pads the string before it only where nothing follows.
+    "random": (r"(?=[A-Za-z0-9+/_=-]{20})[A-Za-z0-9+/_-]+(?:=+(?![A-Za-z0-9+/_=-]))?", 20),
 }
+# Strings between the slashes of a longer one.
+PATH_PART = r"(?<=/)(?=[A-Za-z0-9+_=-]{20})[A-Za-z0-9+_-]+(?:=+(?![A-Za-z0-9+/_=-]))?|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+_-]{20,}+(?=/)"
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Form of the string without padding, alphabet in order of value. The first that fits counts.
 ENCODINGS = (
@@ -37,7 +42,8 @@ ENCODINGS = (
     (r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", DIGITS + LOWER),
     (r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", DIGITS + UPPER),
     (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9]+$", UPPER + LOWER + DIGITS),
-    (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/]+$", UPPER + LOWER + DIGITS + "+/"),
+    # A word and a slash at the start mean a path, as in com/hooks/.
+    (r"^(?![0-9]*/*[A-Za-z][a-z]+/)(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/]+$", UPPER + LOWER + DIGITS + "+/"),
     (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9_-]+$", UPPER + LOWER + DIGITS + "-_"),
 )
 FALSE_REJECTIONS = 0.05
@@ -45,9 +51,8 @@ FALSE_REJECTIONS = 0.05
 STEPS, SMALLEST = 20, 1e-12
 
 
-def _matches(text: str, kind: str, place: int) -> F.Column:
+def _matches(text: str, pattern: str, place: int) -> F.Column:
     """Matches of one kind, each with the number of characters since the one before."""
-    pattern = KINDS[kind][0]
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     found = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
     return F.when(
@@ -104,14 +109,18 @@ def serial_correlation(values: str) -> F.Column:
     return F.when(squares <= 0, 0.0).otherwise(_two_sided(covariance / squares * F.sqrt(n)))
 
 
+def alphabet_of(string: F.Column) -> F.Column:
+    """Alphabet of the first encoding that a string without padding fits, or null."""
+    return F.coalesce(*(F.when(string.rlike(form), letters) for form, letters in ENCODINGS))
+
+
 def looks_random(strings: DataFrame) -> DataFrame:
     """The rows of ``strings`` whose column ``match`` passes as random in its encoding.
 
     Strings that fit no encoding, such as plain words and numbers, don't pass.
     """
     body = F.rtrim("match", F.lit("="))
-    alphabet = F.coalesce(*(F.when(body.rlike(form), letters) for form, letters in ENCODINGS))
-    coded = strings.withColumns({"body": body, "alphabet": alphabet}).where("alphabet is not null and length(body) >= 2")
+    coded = strings.withColumns({"body": body, "alphabet": alphabet_of(body)}).where("alphabet is not null and length(body) >= 2")
     coded = coded.withColumn("values", F.expr("transform(split(body, ''), c -> locate(c, alphabet) - 1)"))
     tests = (uniformity("body", "alphabet"), runs("values", F.length("alphabet") / 2), serial_correlation("values"))
     chance = F.greatest(F.least(3 * F.least(*tests), F.lit(1.0)), F.lit(SMALLEST))
@@ -145,7 +154,10 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     one of them is not repeated. Null and empty texts have no spans. Repeated rows give repeated
     rows.
     """
-    found = F.concat(*(_matches("text", kind, place) for place, kind in enumerate(KINDS)))
+    # Parts of paths are a kind of their own until they are tested.
+    random, part = len(KINDS) - 1, len(KINDS)
+    patterns = [*KINDS.values(), (PATH_PART, KINDS["random"][1])]
+    found = F.concat(*(_matches("text", pattern, place) for place, (pattern, _) in enumerate(patterns)))
     rows = store(
         docs.select(docs[key].alias("doc_id"), docs[text].alias("text")).select(
             F.monotonically_increasing_id().alias("row"), "doc_id", found.alias("found")
@@ -160,14 +172,16 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         .withColumn("start", F.col("end") - F.length("match"))
     )
     value = F.when(F.col("kind") == 0, F.regexp_extract("match", ASSIGN, 2)).otherwise(F.col("match"))
-    least = F.element_at(F.array(*(F.lit(length) for _, length in KINDS.values())), F.col("kind") + 1)
+    least = F.element_at(F.array(*(F.lit(length) for _, length in patterns)), F.col("kind") + 1)
     spans = spans.where(F.length(value) >= least).select("row", "kind", "start", "end", "match")
-    random = len(KINDS) - 1
-    before = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    covered = F.max(F.when(F.col("kind") < random, F.col("end"))).over(before)
+    # Fixed forms cover the strings inside them, and a string that fits an encoding covers its parts.
+    covers = (F.col("kind") < random) | ((F.col("kind") == random) & alphabet_of(F.rtrim("match", F.lit("="))).isNotNull())
+    before = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.max(F.when(covers, F.col("end"))).over(before)
     spans = store(spans.withColumn("covered", F.coalesce(covered, F.lit(0))), "secret-spans")
     fixed = spans.where(F.col("kind") < random)
-    others = looks_random(spans.where((F.col("kind") == random) & (F.col("end") > F.col("covered"))))
+    others = looks_random(spans.where((F.col("kind") >= random) & (F.col("end") > F.col("covered"))))
+    others = others.withColumn("kind", F.least("kind", F.lit(random)))
     per_row = (
         fixed.unionByName(others)
         .groupBy(F.col("row").alias("id"))
