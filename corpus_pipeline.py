@@ -28,12 +28,23 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id.
 
-    Of rows with equal ids one stays. Rows without an id stay, as no result can name them.
+    Different texts that share an id are different documents. Rows without an id stay, as no
+    result can name them.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    repeats = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("repeat")).distinct()
-    kept = docs.join(repeats, docs["doc_id"] == repeats["repeat"], "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    named = docs.where("doc_id is not null")
+    # Equal for rows with the same id and text only.
+    row = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    groups = simhash.near_duplicates(named.select(row.alias("row"), "text"), shingle=3, max_bits=2, key="row")
+    ids = named.select(row.alias("row"), F.col("doc_id").alias("id")).distinct()
+    first = (
+        groups.join(ids, groups["doc_id"] == ids["row"])
+        .groupBy("component_id")
+        .agg(F.min(F.struct("id", "row")).alias("first"))
+        .select(F.col("first.row").alias("first"))
+    )
+    packed = _packed(named, row.alias("row"))
+    kept = packed.join(first, packed["row"] == first["first"], "left_semi").dropDuplicates(["row"])
+    return kept.select("document.*").unionByName(docs.where("doc_id is null"))
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

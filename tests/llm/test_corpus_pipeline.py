@@ -50,3 +50,12 @@ def test_one_row_stays_of_repeated_rows(spark, work):
     kept = corpus_pipeline.distinct_documents(spark, odd, work).collect()
     ids = [r.doc_id for r in kept if r.doc_id is not None]
     assert len(ids) == len(set(ids)) and sum(r.doc_id is None for r in kept) == 2
+
+
+def test_different_texts_with_one_id_stay(spark, work):
+    pick = random.Random(13)
+    copied, other, third = (" ".join(f"{pick.choice(WORDS)}{pick.randrange(999)}" for _ in range(80)) for _ in range(3))
+    docs = documents(spark, [copied]).unionByName(documents(spark, [copied], first=5)).unionByName(documents(spark, [other], first=5))
+    docs = docs.unionByName(documents(spark, [third], first=5)).unionByName(documents(spark, [third], first=5))
+    kept = corpus_pipeline.distinct_documents(spark, docs, work).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(0, copied), (5, other), (5, third)])
