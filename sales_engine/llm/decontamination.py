@@ -37,19 +37,22 @@ def words_of(text: str | None) -> list[str]:
 
 
 class ItemIndex:
-    """Sketches and shingles of one block of items."""
+    """Sketches and shingles of one block of items, which are told apart by their place in it."""
 
-    def __init__(self, items: Iterable[tuple[int, str]], shingle: int, least: float):
+    def __init__(self, items: Iterable[tuple[int | None, str | None]], shingle: int, least: float):
         self.shingle, self.least = shingle, least
         self.word_ids: dict[str, int] = {}
-        self.shingles: dict[int, set[tuple[int, ...]]] = {}
+        self.item_ids: list[int | None] = []
+        self.shingles: list[set[tuple[int, ...]]] = []
         sketched: dict[int, set[int]] = {}
-        for item, text in items:
+        for item_id, text in items:
             ids = [self.word_ids.setdefault(word, len(self.word_ids) + 1) for word in words_of(text)]
             own = self.shingles_of(ids)
             if not own:
                 continue
-            self.shingles[item] = own
+            item = len(self.shingles)
+            self.item_ids.append(item_id)
+            self.shingles.append(own)
             hashes = sorted((xxh64_intdigest(np.array(s).tobytes()), s) for s in own)
             for _, s in hashes[: self.sketch_size(len(own))]:
                 sketched.setdefault(int(self.keys(np.array(s, dtype=np.uint64)[None, :])[0]), set()).add(item)
@@ -93,13 +96,13 @@ class ItemIndex:
             return []
         own = set(map(tuple, rows.tolist()))
         shares = ((item, len(self.shingles[item] & own) / len(self.shingles[item])) for item in sorted(found))
-        return [{"item_id": item, "containment": share} for item, share in shares if share >= self.least]
+        return [{"item_id": self.item_ids[item], "containment": share} for item, share in shares if share >= self.least]
 
 
-def _blocks(items: DataFrame, key: str, text: str, block_words: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(items: DataFrame, key: str, text: str, block_words: int) -> Iterator[list[tuple[int | None, str | None]]]:
     """The items in blocks of about ``block_words`` words."""
     block, words = [], 0
-    for row in items.select(key, text).where(items[key].isNotNull()).toLocalIterator():
+    for row in items.select(key, text).toLocalIterator():
         block.append((row[0], row[1]))
         words += len(row[1] or "") // 5
         if words >= block_words:
@@ -134,8 +137,9 @@ def find_leaks(
     """``(doc_id, item_id, containment)`` for every document that contains an item.
 
     Texts of fewer than ``shingle`` words are one shingle, so a short item is only found in a text
-    that consists of the same words. Items without words or id are in no document. Repeated
-    documents give repeated rows; of items with equal ids, the last read counts.
+    that consists of the same words. Items without words are in no document. Every other item is
+    searched, also without an id or with that of another item. Repeated documents and repeated
+    items give repeated rows.
     """
     rows = docs.select(docs[key].alias("doc_id"), docs[text].alias("text"))
     found = None

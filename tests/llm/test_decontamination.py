@@ -49,6 +49,15 @@ def test_matches_brute_force(spark, block_words):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in expected}
 
 
+def test_items_without_an_id_of_their_own_are_searched(spark):
+    texts = [f"text {c} has words that only item {c} has" for c in "abcd"]
+    items = spark.createDataFrame(list(zip([7, 7, None, None], texts, strict=True)), "item_id long, text string").coalesce(1)
+    docs = documents(spark, [*(f"before {t} after" for t in texts), "none of them"])
+    found = find_leaks(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 7), (1, 7), (2, None), (3, None)} and len(found) == 4
+    assert [r.doc_id for r in drop_contaminated(docs, items).collect()] == [4]
+
+
 def test_odd_rows_and_empty_tables(spark):
     odd, items = odd_documents(spark), tables(spark)[3]
     assert drop_contaminated(odd, items).collect() == odd.collect()
