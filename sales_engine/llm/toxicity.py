@@ -51,8 +51,8 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
 
 
-def select_words(toxic: list, unlabelled: list, least_z: float = 4.0, least_texts: int = 3, most: int = 500) -> np.ndarray:
-    """Words whose share of texts differs clearly between toxic and unlabelled texts."""
+def select_words(toxic: list, unlabelled: list, least_z: float = 4.0, least_texts: int = 3) -> np.ndarray:
+    """All words whose share of texts differs clearly between toxic and unlabelled texts, in ascending order."""
     words, at = np.unique(np.concatenate([*toxic, *unlabelled, np.empty(0, np.int64)]), return_inverse=True)
     split = sum(map(len, toxic))
     in_toxic = np.bincount(at[:split], minlength=len(words))
@@ -60,21 +60,33 @@ def select_words(toxic: list, unlabelled: list, least_z: float = 4.0, least_text
     n, m = max(1, len(toxic)), max(1, len(unlabelled))
     share = (in_toxic + in_other + 1) / (n + m + 2)
     z = np.abs(in_toxic / n - in_other / m) / np.sqrt(share * (1 - share) * (1 / n + 1 / m))
-    order = np.argsort(-z, kind="stable")[:most]
-    return words[order[(z[order] >= least_z) & ((in_toxic + in_other)[order] >= least_texts)]]
+    return words[(z >= least_z) & (in_toxic + in_other >= least_texts)]
 
 
-def presence(texts: list, words: np.ndarray) -> np.ndarray:
-    """A row per text and a column per word: 1 where the text has the word; a last column of ones."""
-    out = np.zeros((len(texts), len(words) + 1), dtype=np.float32)
-    out[:, -1] = 1
-    column = {int(word): i for i, word in enumerate(words)}
-    for row, text in enumerate(texts):
-        out[row, [column[w] for w in map(int, text) if w in column]] = 1
-    return out
+class Presence:
+    """A sparse matrix with a row per text and a column per word: 1 where the text has the word.
+
+    A last column is all ones. Memory grows with the ones, not with texts times words.
+    """
+
+    def __init__(self, texts: list, words: np.ndarray):
+        self.shape = len(texts), len(words) + 1
+        found = [np.flatnonzero(np.isin(words, text, assume_unique=True)) for text in texts]
+        self.rows = np.repeat(np.arange(len(texts)), [len(columns) for columns in found])
+        self.columns = np.concatenate([*found, np.empty(0, np.int64)]).astype(np.int64)
+
+    def row_sums(self, weights: np.ndarray) -> np.ndarray:
+        """For each text, the sum of its words' weights."""
+        return np.bincount(self.rows, weights[self.columns], self.shape[0]) + weights[-1]
+
+    def column_means(self, values: np.ndarray) -> np.ndarray:
+        """For each word, the sum of its texts' values over the number of all texts."""
+        sums = np.bincount(self.columns, values[self.rows], self.shape[1])
+        sums[-1] = values.sum()
+        return sums / self.shape[0]
 
 
-def fit(toxic: list, unlabelled: list, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
+def fit(toxic: list, unlabelled: list, prior: float, steps: int = 800, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Minimise the non-negative risk for texts given as arrays of word hashes.
 
     ``prior`` is the toxic share of the unlabelled texts. Without toxic examples every text scores
@@ -84,15 +96,15 @@ def fit(toxic: list, unlabelled: list, prior: float, steps: int = 400, rate: flo
     if not toxic or not unlabelled:
         return ToxicityModel({}, float(min(-0.01, np.log(prior / (1 - prior)))))
     words = select_words(toxic, unlabelled)
-    p, u = presence(toxic, words), presence(unlabelled, words)
-    theta = np.zeros(p.shape[1], dtype=np.float32)
+    p, u = Presence(toxic, words), Presence(unlabelled, words)
+    theta = np.zeros(p.shape[1])
     theta[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        at_p, at_u = 1 / (1 + np.exp(-(p @ theta))), 1 / (1 + np.exp(-(u @ theta)))
+        at_p, at_u = 1 / (1 + np.exp(-p.row_sums(theta))), 1 / (1 + np.exp(-u.row_sums(theta)))
         negative_risk = -np.log(1 - at_u + 1e-12).mean() + prior * np.log(1 - at_p + 1e-12).mean()
-        negative = u.T @ at_u / len(u) - prior * (p.T @ at_p) / len(p)
-        positive = -prior * (p.T @ (1 - at_p)) / len(p)
+        negative = u.column_means(at_u) - prior * p.column_means(at_p)
+        positive = -prior * p.column_means(1 - at_p)
         # Below zero the model has overfitted the unlabelled texts: step back.
         slope = (positive + negative if negative_risk >= 0 else -negative) + decay * theta
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
