@@ -39,9 +39,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in training order, small sources repeated up to twice."""
+    """All documents with their texts and places in training order, small sources repeated up to twice."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return mixing.mix_sources(docs, max_repetition=MAX_REPETITION, keep_text=False)
+    return mixing.mix_sources(docs, max_repetition=MAX_REPETITION)
 
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

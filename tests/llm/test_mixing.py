@@ -5,6 +5,7 @@ from corpus_tables import documents, odd_documents
 from pyspark.sql import functions as F
 
 from sales_engine.llm.mixing import find_exponent, mix_sources
+from sales_engine.llm.queries import source_mix
 
 SOURCES = {"big": 600, "middle": 150, "small": 50}
 
@@ -78,3 +79,9 @@ def test_odd_rows_and_empty_tables(spark):
 def test_no_python_runs_on_the_executors(spark):
     plan = mix_sources(table(spark), max_repetition=2)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Pandas" not in plan and "Arrow" not in plan
+
+
+def test_the_query_returns_whole_documents(spark, work):
+    texts = [("first text", "a"), ("second text", "b")]
+    documents(spark, texts).write.parquet(f"{work}/documents.parquet")
+    assert {(r.text, r.source) for r in source_mix(spark, work).collect()} == set(texts)
