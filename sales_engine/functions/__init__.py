@@ -18,14 +18,14 @@ from sales_engine.functions.times import (
     valid_day,
     zoneless_instant_utc,
 )
-from sales_engine.functions.json_codec import encode_sale, parse_object, parse_sale
+from sales_engine.functions.json_codec import encode_sale, with_parsed, with_sale
 
 __all__ = [
     "decode_payload",
     "is_utf8",
-    "parse_object",
-    "parse_sale",
     "encode_sale",
+    "with_parsed",
+    "with_sale",
     "day_key",
     "valid_day",
     "hour_key",

@@ -16,10 +16,10 @@ from sales_engine.functions import (
     day_key,
     decode_payload,
     is_utf8,
-    parse_object,
-    parse_sale,
     utc_date_of,
     valid_day,
+    with_parsed,
+    with_sale,
 )
 from sales_engine.schemas import INT_FIELDS, SALE_COLUMNS
 from sales_engine.session import checkpoint_root
@@ -40,8 +40,7 @@ def parse_sales(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     renamed with a ``record_`` prefix so they never clash with the sale columns.
     """
     extra = [F.col(c).alias(f"record_{c}") for c in (keep or [])]
-    parsed = records.select(parse_sale(decode_payload(F.col("value"))).alias("sale"), *extra)
-    return parsed.select(*[F.col("sale")[c].alias(c) for c in SALE_COLUMNS], *[f"record_{c}" for c in keep or []])
+    return with_sale(records.select(decode_payload(F.col("value")).alias("_text"), *extra), "_text")
 
 
 def ingestion_stamp(clock: Column | datetime | None = None) -> Column:
@@ -87,24 +86,15 @@ def classify_records(records: DataFrame) -> DataFrame:
     characters not a real YYYY-MM-DD date).
 
     Each payload is parsed once with every wire field typed VARIANT, which keeps the
-    JSON kind of each value (absent, null, whole number, fraction, string...). Only
-    payloads where every field is absent are parsed again as a map, to tell objects
-    from other JSON. The steps are separate projections so that the parses are not
-    repeated inside each rule.
+    JSON kind of each value (absent, null, whole number, fraction, string...).
     """
     cols = records.columns
     raw_schema = T.StructType([T.StructField(c, T.VariantType(), True) for c in SALE_COLUMNS])
     text = records.select(*cols, decode_payload(F.col("value")).alias("_text"))
-    parsed = text.select(*cols, "_text", parse_object(F.col("_text"), raw_schema).alias("_raw"))
-    # Non-objects parse to all-absent fields; only then is a second, map parse needed to
-    # tell them from objects that merely lack every wire key.
-    all_absent = F.lit(True)
-    for c in SALE_COLUMNS:
-        all_absent = all_absent & F.col("_raw")[c].isNull()
-    as_map = parse_object(F.col("_text"), T.MapType(T.StringType(), T.StringType()))
+    parsed = with_parsed(text, "_text", raw_schema, "_raw")
     kinds = parsed.select(
         *cols,
-        F.when(all_absent, as_map.isNotNull()).otherwise(F.lit(True)).alias("_is_object"),
+        F.col("_raw").isNotNull().alias("_is_object"),
         *[F.schema_of_variant(F.col("_raw")[c]).alias(f"_k_{c}") for c in SALE_COLUMNS],
         F.try_variant_get(F.col("_raw")["montant"], "$", "double").alias("_amount"),
         F.try_variant_get(F.col("_raw")["timestamp"], "$", "string").alias("_time"),
@@ -196,15 +186,15 @@ def redelivered_payloads(records: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_positions"),
             F.min("ts_min").alias("first_seen"),
             F.max("ts_max").alias("last_seen"),
-            # Parsing an aggregate keeps the filter on the parsed fields above the grouping.
-            F.any_value("value").alias("payload"),
         )
         .where(F.col("n_positions") >= 2)
-        .withColumn("value_text", decode_payload(F.col("payload")))
     )
-    sale = parse_sale(F.col("value_text"))
-    return found.where(F.coalesce(*[sale[c].cast("string") for c in SALE_COLUMNS]).isNotNull()).select(
-        "value_text", "n_positions", "first_seen", "last_seen"
+    sales = parse_sales(found, keep=["value", "n_positions", "first_seen", "last_seen"])
+    return sales.where(F.coalesce(*[F.col(c).cast("string") for c in SALE_COLUMNS]).isNotNull()).select(
+        decode_payload(F.col("record_value")).alias("value_text"),
+        F.col("record_n_positions").alias("n_positions"),
+        F.col("record_first_seen").alias("first_seen"),
+        F.col("record_last_seen").alias("last_seen"),
     )
 
 

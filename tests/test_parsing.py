@@ -39,6 +39,27 @@ def test_field_kinds(spark):
     assert math.isnan(nan_row.montant)
 
 
+def test_only_one_complete_object_counts(spark):
+    sale = json.dumps(_obj(montant=7.5))
+    tails = [',"x":{"a":1}', ',"payload":{"vente_id":9}', ',{"a":1}', ',{"_end":1}', "]", "}", ' {"vente_id":9}', ",", "x", ',"x":1}', "],[1"]
+    payloads = [sale, f"  {sale}\n", *(sale + tail for tail in tails), f"[{sale}]", f"[{sale}"]
+    rows = parse_sales(records_from_texts(spark, payloads)).collect()
+    assert [r.montant for r in rows] == [7.5, 7.5] + [None] * (len(payloads) - 2)
+    assert all(v is None for r in rows[2:] for v in r)
+    reasons = [r.reason for r in classify_records(records_from_texts(spark, payloads)).orderBy("offset").collect()]
+    assert reasons == [None, None] + ["not_json_object"] * (len(payloads) - 2)
+
+
+def test_text_fields_take_texts_and_numbers(spark):
+    values = {"true": None, "false": None, "[1]": None, '{"k":1}': None, "7": "7", "1.5": "1.5", "null": None,
+              '"true"': "true", '"[1]"': "[1]", '"{\\"client_nom\\": [1]}"': '{"client_nom": [1]}', '""': ""}
+    for montant in ("1.5", "NaN"):
+        payloads = [f'{{"client_nom":{v},"pays":"FR","montant":{montant}}}' for v in values]
+        rows = parse_sales(records_from_texts(spark, payloads)).collect()
+        assert [r.client_nom for r in rows] == list(values.values())
+        assert {r.pays for r in rows} == {"FR"}
+
+
 def test_decoding_replaces_invalid_utf8(spark):
     payloads = [b"caf\xe9", b"\xf0\x9f\x98", b"ok \xc3\xa9", b"", None, b"\xed\xa0\x80x"]
     rows = decode_payloads(records_from_texts(spark, payloads)).collect()
