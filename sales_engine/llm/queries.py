@@ -100,10 +100,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = secrets.find_secrets(load(spark, tables_dir, "documents"))
     kinds = [kind for kind in secrets.KINDS if kind != "random"]
     fixed = F.filter("spans", lambda s: s["kind"] < len(kinds))
-    count = {f"n_{kind}": F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long") for i, kind in enumerate(kinds)}
+    counts = (F.size(F.expr(f"filter(spans, s -> s.kind = {place})")).cast("long") for place in range(len(kinds)))
     return found.select(
         "doc_id",
-        *(column.alias(name) for name, column in count.items()),
+        *(count.alias(f"n_{kind}") for kind, count in zip(kinds, counts, strict=True)),
         F.sha2(secrets.describe_spans(fixed).cast("binary"), 256).alias("base_sha256"),
         secrets.describe_spans(F.col("spans")).alias("spans"),
     )
