@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_engine.llm import decontamination, line_dedup, mixing, quality, secrets, sharding, simhash, token_counts, toxicity, url_filter
+from sales_engine.llm import decontamination, hard_negatives, line_dedup, manifest, mixing, quality, secrets, sharding, simhash, token_counts, toxicity, url_filter
 from sales_engine.llm.storage import load, store
 
 SHARDS = 16
@@ -107,3 +107,31 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secrets.describe_spans(fixed).cast("binary"), 256).alias("base_sha256"),
         secrets.describe_spans(F.col("spans")).alias("spans"),
     )
+
+
+def hard_negative_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, scored in whole 256ths.
+
+    The label of every seventh embedding is changed to the next one first, so that close rows with
+    different labels occur.
+    """
+    rows = load(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    whole = F.expr("transform(cast(embedding as array<double>), x -> if(abs(x) < double('infinity'), floor(256 * x), null))")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = rows.select("vec_id", whole.alias("embedding"), label.alias("label"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hash, proof and root of every document, and whether the document still leads to that root.
+
+    To show that changes are noticed, a fifth of the documents is checked with its A-Z in lower case.
+    """
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    docs = load(spark, tables_dir, "documents").select(*columns)
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lowered = F.translate("text", line_dedup.UPPER, line_dedup.LOWER)
+    checked = [F.when(altered, lowered).otherwise(F.col(c)) if c == "text" else F.col(c) for c in columns]
+    leaves = docs.select("doc_id", "source", manifest.row_hash([F.col(c) for c in columns]).alias("leaf"), manifest.row_hash(checked).alias("claim"))
+    proven = manifest.prove_rows(leaves, "source", "doc_id").withColumnRenamed("key", "doc_id")
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
