@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_engine.llm import decontamination, hard_negatives, line_dedup, manifest, mixing, quality, secrets, sharding, simhash, token_counts, toxicity, url_filter
+from sales_engine.llm import decontamination, hard_negatives, line_dedup, manifest, minhash, mixing, quality, secrets, sharding, simhash, token_counts, toxicity, url_filter
 from sales_engine.llm.storage import load, store
 
 SHARDS = 16
@@ -122,6 +122,13 @@ def hard_negative_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
 
 
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how close they are."""
+    found = minhash.fingerprint_documents(load(spark, tables_dir, "documents"))
+    prints = {name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")}
+    return found.withColumnRenamed("key", "doc_id").withColumns(prints)
+
+
 def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hash, proof and root of every document, and whether the document still leads to that root.
 
