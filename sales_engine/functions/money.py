@@ -22,7 +22,7 @@ def numeric(amount: Column) -> Column:
     return F.when(~F.isnan(amount), amount)
 
 
-def _split(amount: Column) -> tuple[Column, Column]:
+def exact_parts(amount: Column) -> tuple[Column, Column]:
     """The amount as an exact decimal, and what the decimal leaves out.
 
     The rest is 0 for amounts of up to six decimals, and the whole amount where the decimal
@@ -38,13 +38,13 @@ def money_sum(amount: Column) -> Column:
     Aggregate expression: use inside ``agg``. Order-independent for amounts of up to six
     decimals below 10^12.
     """
-    exact, rest = _split(amount)
+    exact, rest = exact_parts(amount)
     return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
 
 
 def money_sum_over(amount: Column, window) -> Column:
     """``money_sum`` as a window aggregate over ``window``."""
-    exact, rest = _split(amount)
+    exact, rest = exact_parts(amount)
     return F.coalesce(F.sum(exact).over(window).cast("double"), F.lit(0.0)) + F.sum(rest).over(window)
 
 

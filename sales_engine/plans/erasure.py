@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sales_engine.operators.silver import customer_daily
 from sales_engine.session import new_work_dir
-from sales_engine.sources.tables import read_bronze, upsert_silver_days
+from sales_engine.sources.tables import read_bronze, replacing_days, upsert_silver_days
 
 
 def without_identity(bronze: DataFrame, requests: DataFrame) -> DataFrame:
@@ -33,10 +33,11 @@ def erase_customers(spark: SparkSession, requests: DataFrame, bronze_path: str,
     without_identity(read_bronze(spark, bronze_path), requests).write.parquet(staged)
     rows = spark.read.parquet(staged)
     upsert_silver_days(spark, customer_daily(rows), silver_path)
-    (
-        rows.hint("rebalance", "jour")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("jour")
-        .parquet(bronze_path)
-    )
+    with replacing_days(spark, bronze_path):
+        (
+            rows.hint("rebalance", "jour")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("jour")
+            .parquet(bronze_path)
+        )

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_engine.operators import analytics, anomalies, approx, churn, cleaning, customers, drift, gold, messages, quality, recommendations, sales
+from sales_engine.operators import analytics, anomalies, approx, churn, customers, drift, gold, history, messages, quality, recommendations, sales
 from sales_engine.operators.silver import customer_daily as rollup
-from sales_engine.plans import pipelines
+from sales_engine.plans import pipelines, repair
 from sales_engine.schemas import LINE_SCHEMA
 from sales_engine.session import new_work_dir
 from sales_engine.sources import tables, topic
 from sales_engine.streaming import ingest as ingestion
-from sales_engine.streaming import rollups
+from sales_engine.streaming import baskets, rollups
 from sales_engine.streaming.sinks import BATCH_COLUMN, append_partitioned, batch_label, start_batches
 
 # Day keys (inclusive, compared as text) that the day-range rollup reads.
@@ -81,13 +81,15 @@ def flagship_top_customer_days(spark: SparkSession, tables_dir: str) -> DataFram
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the topic: bad records to a quarantine table, valid ones to Bronze."""
     work = new_work_dir(spark, "quarantine")
-    classified = messages.classify_records(records(spark, tables_dir)).withColumn("_stamp", F.current_timestamp())
-    classified.write.parquet(f"{work}/classified")
-    staged = spark.read.parquet(f"{work}/classified")
-    messages.quarantine_rows(staged).write.parquet(f"{work}/quarantine")
-    valid = messages.parse_sales(messages.valid_records(staged), keep=["_stamp"])
-    messages.to_bronze(valid, F.col("record__stamp")).write.partitionBy("jour").parquet(f"{work}/bronze")
-    return spark.read.parquet(f"{work}/quarantine").drop(BATCH_COLUMN)
+    pipelines.quarantine(records(spark, tables_dir), work)
+    return spark.read.parquet(f"{work}/quarantine")
+
+
+def repair_quarantined_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the topic, then correct the bad records and append those that can be saved to Bronze."""
+    work = new_work_dir(spark, "repair")
+    bad = pipelines.quarantine(records(spark, tables_dir), work).where("reason is not null")
+    return repair.repair_quarantine(bad, f"{work}/bronze", f"{work}/unrepaired", work)
 
 
 def dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,6 +319,11 @@ def frequently_bought_together(spark: SparkSession, tables_dir: str) -> DataFram
     return recommendations.frequently_bought_together(bronze(spark, tables_dir))
 
 
+def dashboard_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's headline figures at the end of every day on which Bronze could have grown."""
+    return history.dashboard_history(bronze(spark, tables_dir))
+
+
 def revenue_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.revenue_anomaly_alerts(bronze(spark, tables_dir))
 
@@ -477,6 +484,13 @@ def spend_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.read_alerts(spark, f"{work}/alerts")
 
 
+def stream_customer_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's purchases in baskets, kept up to date from the topic."""
+    work = new_work_dir(spark, "baskets")
+    baskets.stream_customer_baskets(record_stream(spark, tables_dir), f"{work}/slots", f"{work}/checkpoint", available_now=True).awaitTermination()
+    return baskets.read_customer_baskets(spark, f"{work}/slots")
+
+
 def stream_ingestion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "ingestion-metrics")
     rollups.stream_ingestion_metrics(record_stream(spark, tables_dir), f"{work}/minutes", f"{work}/checkpoint", available_now=True).awaitTermination()

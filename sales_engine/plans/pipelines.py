@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_engine.operators import cleaning, gold, sales
-from sales_engine.operators.messages import parse_sales
+from sales_engine.operators.messages import classify_records, parse_sales, quarantine_rows, to_bronze, valid_records
 from sales_engine.operators.silver import customer_daily
 from sales_engine.schemas import EVENT_SCHEMA
 from sales_engine.sources.tables import read_bronze, read_silver, upsert_silver_days, write_silver
@@ -74,6 +74,18 @@ def clean_silver(bronze: DataFrame, accounts: DataFrame, out_dir: str) -> DataFr
     return silver
 
 
+def quarantine(records: DataFrame, out_dir: str) -> DataFrame:
+    """Validate topic records: below ``out_dir``, a new folder, are ``quarantine`` (bad records with
+    their reason) and ``bronze``. Returns all records with their ``reason``, read back."""
+    spark = records.sparkSession
+    classify_records(records).withColumn("_stamp", F.current_timestamp()).write.parquet(f"{out_dir}/classified")
+    staged = spark.read.parquet(f"{out_dir}/classified")
+    quarantine_rows(staged).write.parquet(f"{out_dir}/quarantine")
+    valid = parse_sales(valid_records(staged), keep=["_stamp"])
+    write_batch(to_bronze(valid, F.col("record__stamp")), 0, f"{out_dir}/bronze", out_dir, ["jour"])
+    return staged.drop("_stamp")
+
+
 def rows_of_changed_days(bronze: DataFrame, since) -> DataFrame:
     """All Bronze rows of the day keys (null included) that received rows after ``since``."""
     changed = bronze.where(F.col("date_ingestion") > F.lit(since).cast("timestamp"))

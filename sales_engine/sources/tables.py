@@ -10,6 +10,8 @@ a stored column is an error.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sales_engine.schemas import BRONZE_SCHEMA, SILVER_KEYS, SILVER_SCHEMA
-from sales_engine.session import filesystem, has_data_files, path_exists
+from sales_engine.session import filesystem, has_data_files, path_exists, touch
 
 
 class TableNotFound(FileNotFoundError):
@@ -33,11 +35,53 @@ def _empty(spark: SparkSession, path: str, err: AnalysisException) -> bool:
     return err.getCondition() == "UNABLE_TO_INFER_SCHEMA" and not has_data_files(spark, path)
 
 
+# Folder of a Bronze location with two empty files for each replacement of days: begun and done.
+REPLACEMENTS = "_replacements"
+# Seconds that a reader waits for a replacement to end.
+REPLACEMENT_WAIT = 600
+
+
+@contextmanager
+def replacing_days(spark: SparkSession, path: str) -> Iterator[None]:
+    """Hold back readers of a Parquet Bronze while whole days are replaced.
+
+    After a failure readers stay held back, as a day may be missing; the next replacement that
+    succeeds lets them go on.
+    """
+    begun = [name for name in _replacements(spark, path) if name.endswith(".begun")]
+    stamp = str(time.time_ns())
+    touch(spark, f"{path.rstrip('/')}/{REPLACEMENTS}/{stamp}.begun")
+    yield
+    for name in {f"{stamp}.begun", *begun}:
+        touch(spark, f"{path.rstrip('/')}/{REPLACEMENTS}/{name.removesuffix('.begun')}.done")
+
+
+def _replacements(spark: SparkSession, path: str) -> set[str]:
+    fs, folder = filesystem(spark, f"{path.rstrip('/')}/{REPLACEMENTS}")
+    return {status.getPath().getName() for status in fs.listStatus(folder)} if fs.exists(folder) else set()
+
+
 def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The whole current Bronze table with the 13 declared columns and types.
 
-    Raises ``TableNotFound`` naming the location when it does not exist.
+    Raises ``TableNotFound`` naming the location when it does not exist. While days are being
+    replaced (see ``replacing_days``) it waits, and lists the files again if a replacement began.
     """
+    if fmt == "delta":
+        return _load_bronze(spark, path, fmt)
+    end = time.monotonic() + REPLACEMENT_WAIT
+    while True:
+        seen = _replacements(spark, path)
+        if all(name.endswith(".done") or f"{name.removesuffix('.begun')}.done" in seen for name in seen):
+            df = _load_bronze(spark, path, fmt)
+            if _replacements(spark, path) == seen:
+                return df
+        if time.monotonic() > end:
+            raise TimeoutError(f"days of {path} are still being replaced: repeat the compaction or erasure if it failed")
+        time.sleep(1)
+
+
+def _load_bronze(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     try:
         reader = spark.read.format(fmt)
         if fmt != "delta":

@@ -19,12 +19,16 @@ from pyspark.sql.streaming import StreamingQuery
 from sales_engine.session import filesystem, path_exists, remove_file, touch
 
 
+def latest_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The number of the last micro-batch that a streaming checkpoint has planned, or None."""
+    fs, jpath = filesystem(spark, f"{checkpoint.rstrip('/')}/offsets")
+    names = (status.getPath().getName() for status in fs.listStatus(jpath)) if fs.exists(jpath) else ()
+    return max((int(name) for name in names if name.isdigit()), default=None)
+
+
 def checkpoint_used(spark: SparkSession, checkpoint: str) -> bool:
     """Whether a streaming checkpoint already recorded progress."""
-    fs, jpath = filesystem(spark, f"{checkpoint.rstrip('/')}/offsets")
-    if not fs.exists(jpath):
-        return False
-    return len(fs.listStatus(jpath)) > 0
+    return latest_batch(spark, checkpoint) is not None
 
 
 MARKERS_KEPT = 100
