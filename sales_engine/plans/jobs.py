@@ -9,17 +9,19 @@ shared ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_engine.operators import analytics, anomalies, approx, churn, customers, drift, gold, history, messages, quality, recommendations, sales
+from sales_engine.operators import analytics, anomalies, approx, attributes, churn, customers, drift, gold, history, messages, quality, recommendations, sales
 from sales_engine.operators.silver import customer_daily as rollup
 from sales_engine.plans import pipelines, repair
 from sales_engine.schemas import LINE_SCHEMA
 from sales_engine.session import new_work_dir
-from sales_engine.sources import tables, topic
+from sales_engine.sources import pages, tables, topic
 from sales_engine.streaming import ingest as ingestion
-from sales_engine.streaming import baskets, rollups
+from sales_engine.streaming import baskets, layers, rollups
 from sales_engine.streaming.sinks import BATCH_COLUMN, append_partitioned, batch_label, start_batches
 
 # Day keys (inclusive, compared as text) that the day-range rollup reads.
@@ -27,6 +29,9 @@ BRONZE_DAY_RANGE = ("2026-02-23", "2026-03-01")
 # A backfill re-ingests each topic partition from its first offset to this many offsets past it.
 BACKFILL_SPAN = 1000
 
+# Broker time from which topic records belong to the live layer of Silver.
+LIVE_FROM = datetime(2026, 3, 16, tzinfo=timezone.utc)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -185,6 +190,13 @@ def silver_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.detail(silver(spark, tables_dir))
 
 
+def silver_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sorted Silver detail, stored in pages."""
+    path = new_work_dir(spark, "detail-pages")
+    pages.write_pages(silver(spark, tables_dir), path)
+    return pages.read_pages(spark, path)
+
+
 def money_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.money_labels(silver(spark, tables_dir))
 
@@ -240,6 +252,15 @@ def unknown_customer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unknown_customer_lines(lines, accounts)
 
 
+def customer_attributes_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with the customer's name, country and segment in force when they were sold, from
+    the stored history of all Bronze and topic sales."""
+    path = f"{new_work_dir(spark, 'attributes')}/history"
+    stored, new = bronze(spark, tables_dir), messages.bronze_from_records(parsed_records(spark, tables_dir), messages.INGESTION_CLOCK)
+    attributes.attribute_history(stored.unionByName(new)).write.parquet(path)
+    return attributes.attributes_at_sale(load(spark, tables_dir, "lignes_commande"), spark.read.parquet(path))
+
+
 # --- analytics ----------------------------------------------------------------
 
 
@@ -484,6 +505,14 @@ def spend_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.read_alerts(spark, f"{work}/alerts")
 
 
+def lambda_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver from a batch layer over old topic records and a live layer over new ones."""
+    path = new_work_dir(spark, "layers")
+    layers.build_batch_layer(records(spark, tables_dir), layers.hand_over(records(spark, tables_dir), LIVE_FROM), path)
+    layers.start_live_layer(record_stream(spark, tables_dir), path, available_now=True).awaitTermination()
+    return layers.read_layers(spark, path)
+
+
 def stream_customer_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's purchases in baskets, kept up to date from the topic."""
     work = new_work_dir(spark, "baskets")
