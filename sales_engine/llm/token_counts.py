@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import math
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A task starts a new trie at this size, which bounds its memory. The counts don't depend on it.
 MAX_NODES = 1_000_000
+# Longer pre-tokens, in characters, are scored without the trie: they hardly ever share a prefix.
+LONG_PRETOKEN = 1024
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -47,6 +49,7 @@ class PretokenTrie:
         self.max_nodes = max_nodes
         # Scores of pieces, and minus infinity for what only begins a piece.
         self.pieces = {piece[:end]: -math.inf for piece in scores for end in range(1, len(piece))} | scores
+        self.longest = max(map(len, scores))
         self.clear()
 
     def clear(self) -> None:
@@ -59,6 +62,8 @@ class PretokenTrie:
         """Tokens of one pre-token."""
         known = self.counts.get(pretoken)
         if known is None:
+            if len(pretoken) > LONG_PRETOKEN:
+                return self._scan(pretoken.encode("utf-8", "replace"))
             if len(self.best) >= self.max_nodes:
                 self.clear()
             known = self.counts[pretoken] = self._insert(pretoken.encode("utf-8", "replace"))
@@ -86,8 +91,24 @@ class PretokenTrie:
         return path[-1][1]
 
 
+    def _scan(self, word: bytes) -> int:
+        """The same for a pre-token of any length, with the scores of only the last few positions."""
+        get, recent, open_starts = self.pieces.get, deque([(0.0, 0)], maxlen=self.longest), []
+        for end in range(1, len(word) + 1):
+            top, tokens, starts, open_starts = -math.inf, 0, (*open_starts, end - 1), []
+            for start in starts:
+                score = get(word[start:end])
+                if score is not None:
+                    open_starts.append(start)
+                    before, n = recent[start - end]
+                    if before + score > top or before + score == top and n + 1 < tokens:
+                        top, tokens = before + score, n + 1
+            recent.append((top, tokens))
+        return recent[-1][1]
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
-    """Documents with ``n_tokens`` (long); null and empty texts have none.
+    """Documents with ``n_tokens`` (long); null and empty texts have none. Repeated rows are counted each.
 
     ``vocabulary`` is the path of a rank file on the driver. Its scores, a fixed few megabytes, go
     to the tasks with the function.

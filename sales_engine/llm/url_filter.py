@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,10 +39,28 @@ PATTERNS = (
 )
 
 
-def pattern_regex(pattern: str) -> str:
-    """The regular expression of a pattern."""
-    parts = {"*": ".*", "^": "(?:^|$|[^a-z0-9])"}
-    return "".join(parts.get(c) or re.escape(c) for c in pattern.lower())
+def part_regex(part: str) -> str:
+    """The regular expression of a stretch of a pattern without ``*``."""
+    return "".join("(?:^|$|[^a-z0-9])" if c == "^" else re.escape(c) for c in part.lower())
+
+
+@lru_cache(maxsize=10_000)
+def compiled(pattern: str) -> tuple[re.Pattern, ...]:
+    return tuple(re.compile(part_regex(part)) for part in pattern.split("*"))
+
+
+def matches(pattern: str, url: str) -> bool:
+    """Whether a lower-case address holds the parts of a pattern in this order.
+
+    Taking each part where it comes first is enough, so the time grows with the address's length only.
+    """
+    end = 0
+    for part in compiled(pattern):
+        found = part.search(url, end)
+        if found is None:
+            return False
+        end = found.end()
+    return True
 
 
 def whole_words(pattern: str) -> list[str]:
@@ -54,19 +73,18 @@ class PatternIndex:
     """Pattern rules by their rarest word. Patterns without a whole word are tried on every address."""
 
     def __init__(self, patterns, counts: dict[str, int]):
-        self.by_word: dict[str, list[tuple[str, re.Pattern]]] = {}
-        self.always: list[tuple[str, re.Pattern]] = []
+        self.by_word: dict[str, list[tuple[str, str]]] = {}
+        self.always: list[tuple[str, str]] = []
         for verdict, pattern in patterns:
-            rule = (verdict, re.compile(pattern_regex(pattern), re.DOTALL))
             words = whole_words(pattern)
             filed = self.by_word.setdefault(min(words, key=lambda w: (counts.get(w, 0), w)), []) if words else self.always
-            filed.append(rule)
+            filed.append((verdict, pattern))
 
     def verdict(self, url: str) -> str:
         """``allow`` unless a block matches without an exception."""
         url = url.lower()
         rules = [*self.always, *(rule for word in set(re.findall(WORD, url)) for rule in self.by_word.get(word, ()))]
-        verdicts = {verdict for verdict, regex in rules if regex.search(url)}
+        verdicts = {verdict for verdict, pattern in rules if matches(pattern, url)}
         return "block" if verdicts == {"block"} else "allow"
 
 
@@ -96,17 +114,25 @@ class SiteRules:
         return max(fits)[2:] if fits else (None, None)
 
 
+def read_patterns(rules: DataFrame) -> list[tuple[str, str]]:
+    """Pattern rules from a table with ``verdict`` and ``pattern``. Rules without either are left out."""
+    return [tuple(row) for row in rules.select("verdict", "pattern").dropna().distinct().collect()]
+
+
 def word_counts(urls: DataFrame, words: list[str], url: str = "url") -> dict[str, int]:
     """How many addresses contain each of the given words."""
     own = F.array_distinct(F.regexp_extract_all(F.lower(url), F.lit(WORD), F.lit(0)))
-    rows = urls.select(F.explode(own).alias("word")).where(F.col("word").isin(words)).groupBy("word").count()
-    return {row["word"]: row["count"] for row in rows.collect()}
+    asked = urls.sparkSession.createDataFrame([(word,) for word in words], "word string")
+    counts = urls.select(F.explode(own).alias("word")).groupBy("word").count()
+    return {row["word"]: row["count"] for row in counts.join(asked, "word").collect()}
 
 
 def judge_urls(pages: DataFrame, site_rules, patterns=PATTERNS, url: str = "url") -> DataFrame:
     """Pages with ``host``, ``path``, ``rule`` (the site rule or null) and ``verdict``.
 
     Null addresses and those without ``://`` have an empty host and path, so only patterns apply.
+    Addresses of any length are read in full, and repeated rows give repeated rows. All rules go to
+    every task, so their number is bounded by a task's memory: 100,000 patterns take about 20 MB.
     """
     words = sorted({word for _, pattern in patterns for word in whole_words(pattern)})
     index = PatternIndex(patterns, word_counts(pages, words, url) if words else {})

@@ -1,12 +1,17 @@
+import random
 import re
 
 import pytest
 
-from sales_engine.llm.url_filter import PATTERNS, PatternIndex, SiteRules, judge_urls, pattern_regex, split_url, whole_words
+from sales_engine.llm.url_filter import PATTERNS, PatternIndex, SiteRules, judge_urls, part_regex, read_patterns, split_url, whole_words
 
 RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "com", "/de/"), ("allow", "shop.com", "/de/free"))
 
 
+def pattern_regex(pattern):
+    return ".*".join(map(part_regex, pattern.split("*")))
+
+
 @pytest.mark.parametrize(
     ("url", "parts"),
     [
@@ -44,7 +49,7 @@ def test_index_finds_what_running_every_pattern_finds():
     urls = ["http://ads.com/x", "http://loads.com", "http://x.com/ads/help", "http://big.com/a-sale", "http://x.com/a.EXE", "http://x.com/track", "http://x/tracker", "http://a.b/", "http://cheap-pills.x", "plain"]
     index = PatternIndex(patterns, {"ads": 5, "cheap": 9})
     for url in urls:
-        verdicts = {v for v, p in patterns if re.search(pattern_regex(p), url.lower())}
+        verdicts = {v for v, p in patterns if re.search(pattern_regex(p), url.lower(), re.DOTALL)}
         assert index.verdict(url) == ("block" if verdicts == {"block"} else "allow"), url
     assert [rule[0] for rule in index.by_word["pills"]] == ["block"] and "cheap" not in index.by_word
 
@@ -61,3 +66,22 @@ def test_pages(spark):
     assert [r.verdict for r in rows] == ["block", "block", "allow", "allow", "allow", "block"]
     assert [r.rule for r in rows] == ["example.org/es/", None, None, None, None, None]
     assert judge_urls(pages.limit(0), RULES, PATTERNS).count() == 0
+
+
+def test_a_long_rule_list_finds_what_running_every_pattern_finds(spark):
+    pick = random.Random(2)
+    words = [f"w{i}" for i in range(3000)]
+    made_up = [("allow" if pick.random() < 0.01 else "block", "^" + pick.choice(["^", ".", "^*^"]).join(pick.sample(words, pick.randrange(1, 4))) + "^") for _ in range(100_000)]
+    made_up += [("block", "^w1*w2^"), ("allow", "*w77")]
+    rules = spark.createDataFrame([*made_up, (None, "^x^"), ("block", None), made_up[0]], "verdict string, pattern string")
+    patterns = read_patterns(rules)
+    assert set(patterns) == set(made_up)
+    urls = [f"http://{'.'.join(pick.sample(words, 3))}/{'/'.join(pick.sample(words, 4))}" for _ in range(300)]
+    long = "http://w1.com/" + "w2-" * 100_000 + "w3"
+    rows = judge_urls(spark.createDataFrame(list(enumerate([*urls, urls[0], long])), "page_id long, url string"), (), patterns).collect()
+    assert len(rows) == len(urls) + 2 and {r.verdict for r in rows} == {"allow", "block"}
+    forms = [(verdict, re.compile(pattern_regex(pattern), re.DOTALL)) for verdict, pattern in patterns[:20_000]]
+    index = PatternIndex(patterns[:20_000], {})
+    for url in urls[:20]:
+        verdicts = {v for v, form in forms if form.search(url)}
+        assert index.verdict(url) == ("block" if verdicts == {"block"} else "allow")
