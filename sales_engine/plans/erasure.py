@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sales_engine.operators.silver import customer_daily
 from sales_engine.session import new_work_dir
-from sales_engine.sources.tables import read_bronze, replacing_days, upsert_silver_days
+from sales_engine.sources.tables import read_bronze, replaced_tables, replacing_days, upsert_silver_days
 
 
 def without_identity(bronze: DataFrame, requests: DataFrame) -> DataFrame:
@@ -22,13 +22,20 @@ def without_identity(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     return rows.select(*(F.when(kept, F.col(c)).alias(c) if c in identity else F.col(c) for c in bronze.columns))
 
 
+class ReplacedTablesLeft(RuntimeError):
+    """Earlier versions of Silver still hold what is to be erased."""
+
+
 def erase_customers(spark: SparkSession, requests: DataFrame, bronze_path: str, silver_path: str) -> None:
     """Erase the customers of ``requests`` from day-partitioned Parquet Bronze and Silver.
 
     Only days that hold one of them are rewritten, and their old files are removed. Bronze comes
     last: after a failure, another run still finds the days whose work is unfinished. A run
-    without anything to erase changes nothing. Ingestion must not write to Bronze meanwhile.
+    without anything to erase changes nothing. Ingestion must not write to Bronze meanwhile. Earlier
+    versions of Silver that a rebuild left beside it must be removed first.
     """
+    if left := replaced_tables(spark, silver_path):
+        raise ReplacedTablesLeft(f"remove these earlier versions of Silver first: {', '.join(left)}")
     staged = new_work_dir(spark, "erasure")
     without_identity(read_bronze(spark, bronze_path), requests).write.parquet(staged)
     rows = spark.read.parquet(staged)

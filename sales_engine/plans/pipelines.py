@@ -82,7 +82,7 @@ def quarantine(records: DataFrame, out_dir: str) -> DataFrame:
     staged = spark.read.parquet(f"{out_dir}/classified")
     quarantine_rows(staged).write.parquet(f"{out_dir}/quarantine")
     valid = parse_sales(valid_records(staged), keep=["_stamp"])
-    write_batch(to_bronze(valid, F.col("record__stamp")), 0, f"{out_dir}/bronze", out_dir, ["jour"])
+    write_batch(to_bronze(valid, F.col("record__stamp")), 0, f"{out_dir}/bronze", out_dir, ["jour"], order_by="client_id")
     return staged.drop("_stamp")
 
 
@@ -154,7 +154,7 @@ def backfill(spark: SparkSession, topic_path: str, ranges: dict[tuple[str, int],
     if fmt == "kafka":
         from sales_engine.operators.messages import bronze_from_records
 
-        write_batch(bronze_from_records(selected), 0, bronze_path, checkpoint, ["jour"])
+        write_batch(bronze_from_records(selected), 0, bronze_path, checkpoint, ["jour"], order_by="client_id")
         return
     ingest(selected, bronze_path, checkpoint, available_now=True).awaitTermination()
 

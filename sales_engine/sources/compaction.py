@@ -64,7 +64,7 @@ def compact_days(spark: SparkSession, path: str, open_from: str, checkpoint: str
         # Each part of a day goes to one task and so to one file.
         part = F.pmod(F.monotonically_increasing_id(), F.col("parts"))
         rows.withColumn("part", part).write.parquet(f"{work}/rows")
-        merged = spark.read.parquet(f"{work}/rows").repartition("jour", "part").select(*bronze.columns)
+        merged = spark.read.parquet(f"{work}/rows").repartition("jour", "part").sortWithinPartitions("jour", "client_id").select(*bronze.columns)
         with replacing_days(spark, path):
             merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("jour").parquet(path)
     after = day_files(spark, path).select(F.col("jour").alias("day"), F.col("files").alias("files_after"))

@@ -197,6 +197,15 @@ def write_silver(spark: SparkSession, silver: DataFrame, path: str, fmt: str = "
     return arranged
 
 
+def replaced_tables(spark: SparkSession, path: str) -> list[str]:
+    """Earlier versions of the table that ``write_silver`` left beside it."""
+    fs, table = filesystem(spark, path.rstrip("/"))
+    if not fs.exists(table.getParent()):
+        return []
+    found = (str(status.getPath().toString()) for status in fs.listStatus(table.getParent()))
+    return sorted(name for name in found if name.rsplit("/", 1)[-1].startswith(f"{table.getName()}.replaced-"))
+
+
 def _rename(spark: SparkSession, old: str, new: str) -> None:
     fs, source = filesystem(spark, old)
     _, target = filesystem(spark, new)

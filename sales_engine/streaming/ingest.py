@@ -56,7 +56,8 @@ def ingest(
     micro-batch is stamped with its processing time. Progress is kept in
     ``checkpoint``, so a restart continues where the last run stopped and late sales
     land in their own day. A Parquet Bronze has a partition for each day and micro-batch; rows
-    from elsewhere join it through ``write_batch``. ``dedupe_positions`` drops records delivered twice at the
+    from elsewhere join it through ``write_batch``. Each file is sorted by customer, which single
+    customers are found by (see ``sources.customers``). ``dedupe_positions`` drops records delivered twice at the
     same topic position, remembering seen positions in the query state. By default
     every position is remembered (exact, state grows with the topic); with
     ``dedupe_within`` (for example ``"7 days"``) a position is forgotten once the broker
@@ -76,7 +77,7 @@ def ingest(
     bronze = bronze_from_records(records, clock)
     return start_batches(
         bronze,
-        append_partitioned(bronze_path, checkpoint, ["jour"], fmt, files_per_day),
+        append_partitioned(bronze_path, checkpoint, ["jour"], fmt, files_per_day, "client_id"),
         checkpoint,
         available_now=available_now,
         processing_time=processing_time,
@@ -109,7 +110,7 @@ def ingest_with_quarantine(
         try:
             write_batch(quarantine_rows(batch), batch_id, quarantine_path, checkpoint, fmt=fmt)
             good = to_bronze(parse_sales(valid_records(batch), keep=["_stamp"]), F.col("record__stamp"))
-            write_batch(good, batch_id, bronze_path, checkpoint, ["jour"], fmt)
+            write_batch(good, batch_id, bronze_path, checkpoint, ["jour"], fmt, "client_id")
         finally:
             batch.unpersist()
 

@@ -103,14 +103,22 @@ def batch_label(writer_id: str, batch_id: int) -> str:
 
 
 def write_batch(
-    batch: DataFrame, batch_id: int, path: str, writer_id: str, partition_by: list[str] | None = None, fmt: str = "parquet"
+    batch: DataFrame,
+    batch_id: int,
+    path: str,
+    writer_id: str,
+    partition_by: list[str] | None = None,
+    fmt: str = "parquet",
+    order_by: str | None = None,
 ) -> None:
     """Add a micro-batch to the table at ``path`` exactly once, however often it is replayed.
 
     ``writer_id`` names the streaming query, such as its checkpoint. Each batch has a partition of
     its own (``BATCH_COLUMN``), below those of ``partition_by``, and a replay replaces it. On Delta
-    the table's log recognises the batch instead.
+    the table's log recognises the batch instead. ``order_by`` sorts the rows within each file.
     """
+    if order_by:
+        batch = batch.sortWithinPartitions(*(partition_by or []), order_by)
     if fmt == "delta":
         writer = batch.write.format(fmt).mode("append").option("txnAppId", writer_id).option("txnVersion", batch_id)
         partitions = partition_by or []
@@ -127,6 +135,7 @@ def append_partitioned(
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
     files_per_partition: int | None = None,
+    order_by: str | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A batch writer that adds each batch to ``path`` once (see ``write_batch``), with at most
     ``files_per_partition`` files per partition value and batch, when given."""
@@ -134,7 +143,7 @@ def append_partitioned(
     def write(batch: DataFrame, batch_id: int) -> None:
         if partition_by and files_per_partition:
             batch = spread_by(batch, partition_by, files_per_partition)
-        write_batch(batch, batch_id, path, writer_id, partition_by, fmt)
+        write_batch(batch, batch_id, path, writer_id, partition_by, fmt, order_by)
 
     return write
 
