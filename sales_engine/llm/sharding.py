@@ -23,6 +23,8 @@ from sales_engine.llm.storage import store
 
 # Groups, or blocks of groups, that one task combines.
 BLOCK_ITEMS = 20_000
+# Rows that are numbered together; a power of two, so that none spans two tasks.
+STRETCH_ROWS = 1024
 
 
 def difference(piles: np.ndarray) -> np.ndarray:
@@ -143,10 +145,12 @@ def shard_documents(docs: DataFrame, shards: int = 16, text: str = "text") -> Da
 def number_slots(rows: DataFrame, order: str) -> DataFrame:
     """Rows of a sharded table with ``slot``, which counts from 0 without gaps within each shard.
 
-    Rows are numbered within the task that wrote them, by ``order``, and each task's numbers start
-    after those of the tasks before it. No task sorts a whole shard.
+    Rows are numbered within stretches of up to ``STRETCH_ROWS`` that a task wrote, by ``order``, and
+    each stretch's numbers start after those of the ones before it. No task sorts a whole shard, nor
+    all copies of a text.
     """
-    rows = store(rows.drop("slot", "part").withColumn("part", F.spark_partition_id()), "shard-rows")
+    stretch = F.expr(f"monotonically_increasing_id() div {STRETCH_ROWS}L")
+    rows = store(rows.drop("slot", "part").withColumn("part", stretch), "shard-rows")
     starts = (
         rows.groupBy("shard", "part")
         .count()
