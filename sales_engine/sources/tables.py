@@ -57,7 +57,11 @@ def replacing_days(spark: SparkSession, path: str) -> Iterator[None]:
 
 
 def _replacements(spark: SparkSession, path: str) -> set[str]:
-    fs, folder = filesystem(spark, f"{path.rstrip('/')}/{REPLACEMENTS}")
+    fs, table = filesystem(spark, path.rstrip("/"))
+    # A table may also be a single file.
+    if not fs.exists(table) or fs.isFile(table):
+        return set()
+    _, folder = filesystem(spark, f"{path.rstrip('/')}/{REPLACEMENTS}")
     return {status.getPath().getName() for status in fs.listStatus(folder)} if fs.exists(folder) else set()
 
 
