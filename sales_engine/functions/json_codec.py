@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sales_engine.schemas import SALE_COLUMNS, SALE_SCHEMA, TEXT_FIELDS
+from sales_engine.schemas import SALE_COLUMNS, SALE_SCHEMA, TEXT_FIELDS, with_added_fields
 
 _QUOTED_AMOUNT = r'"montant"\s*:\s*"'
 # Bare tokens that are no JSON numbers, which the variant parser refuses.
@@ -34,25 +36,26 @@ def with_parsed(rows: DataFrame, text: str, schema: T.StructType | T.MapType, na
     return parsed.select(*others, F.explode_outer(F.array(F.when(complete, first))).alias(name))
 
 
-def with_sale(rows: DataFrame, text: str) -> DataFrame:
-    """``rows`` with the 11 sale fields read from the JSON in the column ``text``, which is dropped.
+def with_sale(rows: DataFrame, text: str, added: Iterable[str] = ()) -> DataFrame:
+    """``rows`` with the 11 sale fields, and the ``added`` text fields, read from the JSON in the column
+    ``text``, which is dropped.
 
     A field is null when absent, JSON null or of the wrong kind (a quoted number, a fraction or
     out-of-range number for an INT, a quoted amount, a boolean, list or object for a text); NaN
     stays NaN; a number in a text field becomes its text; keys are case-sensitive and unknown keys
     are ignored. Text that is not one complete JSON object gives nulls.
     """
-    sale = F.col("_sale")
+    sale, schema, texts = F.col("_sale"), with_added_fields(SALE_SCHEMA, added), [*TEXT_FIELDS, *added]
     # The parser gives booleans, lists and objects as text too. Only texts that look like one are looked up.
-    unusual = F.concat_ws("\n", *(sale[name] for name in TEXT_FIELDS)).rlike(r"(?m)^(true$|false$|\{|\[)")
+    unusual = F.concat_ws("\n", *(sale[name] for name in texts)).rlike(r"(?m)^(true$|false$|\{|\[)")
     values = F.try_parse_json(F.regexp_replace(text, _BARE_TOKEN, ":0"))
-    parsed = with_parsed(rows, text, SALE_SCHEMA, "_sale").withColumn("_values", F.when(unusual, values))
-    fields = {name: sale[name] for name in SALE_COLUMNS}
+    parsed = with_parsed(rows, text, schema, "_sale").withColumn("_values", F.when(unusual, values))
+    fields = {name: sale[name] for name in schema.names}
     # It takes "NaN" and "Infinity" in quotes for numbers.
     amount = fields["montant"]
     finite = ~F.isnan(amount) & (F.abs(amount) < float("inf"))
     fields["montant"] = F.when(finite | ~F.col(text).rlike(_QUOTED_AMOUNT), amount)
-    for name in TEXT_FIELDS:
+    for name in texts:
         kind = F.schema_of_variant(F.try_variant_get("_values", f"$.{name}", "variant"))
         no_text = F.when(F.col("_values").isNotNull(), kind.rlike("^(BOOLEAN|OBJECT|ARRAY)"))
         fields[name] = F.when(no_text, None).otherwise(fields[name])

@@ -6,6 +6,7 @@ Every function works on batch and streaming DataFrames of topic records
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -33,14 +34,15 @@ def decode_payloads(records: DataFrame) -> DataFrame:
     return records.select("partition", "offset", decode_payload(F.col("value")).alias("value_text"))
 
 
-def parse_sales(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_sales(records: DataFrame, keep: list[str] | None = None, added: Iterable[str] = ()) -> DataFrame:
     """The 11 sale columns parsed from each record's payload; malformed input gives nulls.
 
     ``keep`` names record columns (such as ``timestamp`` or ``offset``) to carry along,
-    renamed with a ``record_`` prefix so they never clash with the sale columns.
+    renamed with a ``record_`` prefix so they never clash with the sale columns. ``added`` names
+    further text fields to read.
     """
     extra = [F.col(c).alias(f"record_{c}") for c in (keep or [])]
-    return with_sale(records.select(decode_payload(F.col("value")).alias("_text"), *extra), "_text")
+    return with_sale(records.select(decode_payload(F.col("value")).alias("_text"), *extra), "_text", added)
 
 
 def ingestion_stamp(clock: Column | datetime | None = None) -> Column:
@@ -53,8 +55,9 @@ def ingestion_stamp(clock: Column | datetime | None = None) -> Column:
     return clock
 
 
-def to_bronze(sales: DataFrame, clock: Column | datetime | None = None) -> DataFrame:
-    """Bronze rows: the sale columns unchanged, ``date_ingestion`` and the day key ``jour``.
+def to_bronze(sales: DataFrame, clock: Column | datetime | None = None, added: Iterable[str] = ()) -> DataFrame:
+    """Bronze rows: the sale columns unchanged, ``date_ingestion`` and the day key ``jour``, then the
+    ``added`` fields.
 
     ``clock`` defaults to ``current_timestamp()``, which a streaming query fixes per
     micro-batch; pass a timestamp to make the rows reproducible.
@@ -63,12 +66,13 @@ def to_bronze(sales: DataFrame, clock: Column | datetime | None = None) -> DataF
         *[F.col(c) for c in SALE_COLUMNS],
         ingestion_stamp(clock).alias("date_ingestion"),
         day_key(F.col("timestamp")).alias("jour"),
+        *added,
     )
 
 
-def bronze_from_records(records: DataFrame, clock: Column | datetime | None = None) -> DataFrame:
+def bronze_from_records(records: DataFrame, clock: Column | datetime | None = None, added: Iterable[str] = ()) -> DataFrame:
     """Decode, parse and stamp topic records: what ingestion appends to Bronze."""
-    return to_bronze(parse_sales(records), clock)
+    return to_bronze(parse_sales(records, added=added), clock, added)
 
 
 # --- validation -------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sales_engine.operators.messages import bronze_from_records, ingestion_stamp
-from sales_engine.schemas import SALE_COLUMNS
+from sales_engine.schemas import BRONZE_COLUMNS, SALE_COLUMNS
 from sales_engine.session import new_work_dir
 from sales_engine.sources.tables import read_bronze, replacing_days
 
@@ -54,7 +54,8 @@ def mend_bronze(spark: SparkSession, records: DataFrame, bronze_path: str) -> Da
     ``n_topic``, ``n_before`` (rows in Bronze), ``n_added`` and ``n_removed``.
 
     Only days with a difference are rewritten. Rows ingested before the topic's earliest record are
-    from elsewhere and stay. Ingestion must be stopped, and goes on from its checkpoint afterwards.
+    from elsewhere and stay. Fields beyond the declared ones are null in the added rows. Ingestion must
+    be stopped, and goes on from its checkpoint afterwards.
     """
     work = new_work_dir(spark, "mending")
     bronze = read_bronze(spark, bronze_path)
@@ -68,8 +69,8 @@ def mend_bronze(spark: SparkSession, records: DataFrame, bronze_path: str) -> Da
         own, elsewhere = rows.where(from_topic), rows.where(~F.coalesce(from_topic, F.lit(False)))
         surplus = counts.where(excess > 0).select(*SALE_COLUMNS, excess.alias("n_surplus"))
         missing = counts.where(excess < 0).withColumn("copy", F.explode(F.array_repeat(F.lit(1), (-excess).cast("int"))))
-        added = missing.withColumn("date_ingestion", ingestion_stamp()).select(*bronze.columns)
-        without_surplus(own, surplus).unionByName(elsewhere).unionByName(added).write.parquet(f"{work}/rows")
+        added = missing.withColumn("date_ingestion", ingestion_stamp())
+        without_surplus(own, surplus).unionByName(elsewhere).unionByName(added.select(*BRONZE_COLUMNS), allowMissingColumns=True).write.parquet(f"{work}/rows")
         mended = spark.read.parquet(f"{work}/rows").hint("rebalance", "jour").sortWithinPartitions("jour", "client_id")
         with replacing_days(spark, bronze_path):
             mended.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("jour").parquet(bronze_path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sales_engine.operators import cleaning, gold, sales
 from sales_engine.operators.messages import classify_records, parse_sales, quarantine_rows, to_bronze, valid_records
-from sales_engine.operators.silver import customer_daily
+from sales_engine.operators.silver import customer_daily, customer_daily_with_main
 from sales_engine.schemas import EVENT_SCHEMA
 from sales_engine.sources.tables import read_bronze, read_silver, upsert_silver_days, write_silver
 from sales_engine.sources.topic import publish, read_records
@@ -41,14 +41,16 @@ class Rebuild:
     preview: DataFrame
 
 
-def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str, *, show_preview: bool = False, table_fmt: str = "parquet") -> Rebuild:
+def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str, *, show_preview: bool = False, table_fmt: str = "parquet", main: tuple[str, str] | None = None) -> Rebuild:
     """Roll all of Bronze up to Silver and replace the stored Silver table.
 
     A missing Bronze fails before anything is written. The preview reads the
-    written Silver back instead of recomputing the rollup from Bronze.
+    written Silver back instead of recomputing the rollup from Bronze. ``main`` names a Bronze field
+    and a Silver column for its most frequent value, such as ``("canal", "canal_principal")``.
     """
     bronze = read_bronze(spark, bronze_path, table_fmt)
-    write_silver(spark, customer_daily(bronze), silver_path, table_fmt)
+    silver = customer_daily_with_main(bronze, *main) if main else customer_daily(bronze)
+    write_silver(spark, silver, silver_path, table_fmt)
     stored = read_silver(spark, silver_path, table_fmt)
     preview = gold.top_customer_days(stored)
     if show_preview:

@@ -9,6 +9,8 @@ average basket, est_client_fidele = loyal customer.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 # The 11 fields of a sale message, in wire order, with the types the reader fixes.
@@ -40,6 +42,12 @@ BRONZE_SCHEMA = T.StructType(
 )
 BRONZE_COLUMNS = BRONZE_SCHEMA.names
 
+
+def with_added_fields(schema: T.StructType, added: Iterable[str]) -> T.StructType:
+    """``schema`` with further text fields at its end, which producers began to send later."""
+    return T.StructType([*schema.fields, *(T.StructField(name, T.StringType()) for name in added)])
+
+
 # Silver grain: one row per customer and day, and per variant of name, country, segment.
 SILVER_KEYS = ["client_id", "client_nom", "pays", "segment", "jour"]
 SILVER_SCHEMA = T.StructType(

@@ -10,7 +10,7 @@ a stored column is an error.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sales_engine.schemas import BRONZE_SCHEMA, SILVER_KEYS, SILVER_SCHEMA
+from sales_engine.schemas import BRONZE_SCHEMA, SILVER_KEYS, SILVER_SCHEMA, with_added_fields
 from sales_engine.session import filesystem, has_data_files, path_exists, touch
 
 
@@ -37,6 +37,8 @@ def _empty(spark: SparkSession, path: str, err: AnalysisException) -> bool:
 
 # Folder of a Bronze location with two empty files for each replacement of days: begun and done.
 REPLACEMENTS = "_replacements"
+# Folder of a Bronze location with an empty file for each text field stored beyond the declared ones.
+ADDED_FIELDS = "_added_fields"
 # Seconds that a reader waits for a replacement to end.
 REPLACEMENT_WAIT = 600
 
@@ -56,17 +58,29 @@ def replacing_days(spark: SparkSession, path: str) -> Iterator[None]:
         touch(spark, f"{path.rstrip('/')}/{REPLACEMENTS}/{name.removesuffix('.begun')}.done")
 
 
-def _replacements(spark: SparkSession, path: str) -> set[str]:
+def _marks(spark: SparkSession, path: str, name: str) -> set[str]:
+    """The files in the folder ``name`` of a table."""
     fs, table = filesystem(spark, path.rstrip("/"))
     # A table may also be a single file.
     if not fs.exists(table) or fs.isFile(table):
         return set()
-    _, folder = filesystem(spark, f"{path.rstrip('/')}/{REPLACEMENTS}")
+    _, folder = filesystem(spark, f"{path.rstrip('/')}/{name}")
     return {status.getPath().getName() for status in fs.listStatus(folder)} if fs.exists(folder) else set()
 
 
+def _replacements(spark: SparkSession, path: str) -> set[str]:
+    return _marks(spark, path, REPLACEMENTS)
+
+
+def add_fields(spark: SparkSession, path: str, names: Iterable[str]) -> None:
+    """Note that a Parquet Bronze stores these text fields too. Files without them read as nulls."""
+    for name in set(names) - _marks(spark, path, ADDED_FIELDS):
+        touch(spark, f"{path.rstrip('/')}/{ADDED_FIELDS}/{name}")
+
+
 def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The whole current Bronze table with the 13 declared columns and types.
+    """The whole current Bronze table: the 13 declared columns and types, then the fields added since
+    (see ``add_fields``), which are null in rows stored before.
 
     Raises ``TableNotFound`` naming the location when it does not exist. While days are being
     replaced (see ``replacing_days``) it waits, and lists the files again if a replacement began.
@@ -86,10 +100,11 @@ def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 
 
 def _load_bronze(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    schema = with_added_fields(BRONZE_SCHEMA, sorted(_marks(spark, path, ADDED_FIELDS)) if fmt != "delta" else ())
     try:
         reader = spark.read.format(fmt)
         if fmt != "delta":
-            reader = reader.schema(BRONZE_SCHEMA)
+            reader = reader.schema(schema)
         df = reader.load(path)
     except AnalysisException as err:
         if _missing(err):
@@ -101,12 +116,9 @@ def _load_bronze(spark: SparkSession, path: str, fmt: str) -> DataFrame:
         # Days that ingestion has appended to also hold a folder for each micro-batch.
         days = f"{path.rstrip('/')}/jour=*"
         reader = reader.option("basePath", path)
-        return _bronze_columns(reader.load(f"{days}/*.parquet")).unionByName(_bronze_columns(reader.load(f"{days}/*=*")))
-    return _bronze_columns(df)
-
-
-def _bronze_columns(df: DataFrame) -> DataFrame:
-    return df.select(*BRONZE_SCHEMA.names)
+        return reader.load(f"{days}/*.parquet").select(*schema.names).unionByName(reader.load(f"{days}/*=*").select(*schema.names))
+    others = [name for name in df.columns if name not in schema.names] if fmt == "delta" else []
+    return df.select(*schema.names, *others)
 
 
 def load_text_day(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from sales_engine.operators.messages import (
     valid_records,
 )
 from sales_engine.session import has_data_files
+from sales_engine.sources.tables import add_fields
 from sales_engine.streaming.sinks import append_partitioned, checkpoint_used, start_batches, write_batch
 
 
@@ -48,6 +50,7 @@ def ingest(
     dedupe_positions: bool = False,
     dedupe_within: str | None = None,
     files_per_day: int | None = None,
+    added: Sequence[str] = (),
     name: str | None = None,
 ) -> StreamingQuery:
     """Continuously append every topic record to Bronze, partitioned by day key.
@@ -64,7 +67,8 @@ def ingest(
     time has moved that far past it, which bounds the state for copies that arrive
     within that delay. ``files_per_day`` caps the files each micro-batch writes per day
     (at the cost of one shuffle per batch); by default each task writes one file per
-    day it holds.
+    day it holds. ``added`` names text fields that producers send beyond the 11 declared ones;
+    from this run on they are stored too. Rows stored before have nulls there.
     """
     spark = records.sparkSession
     guard_sink(spark, bronze_path, checkpoint, allow_existing)
@@ -74,7 +78,9 @@ def ingest(
         )
     elif dedupe_positions:
         records = records.dropDuplicates(["topic", "partition", "offset"])
-    bronze = bronze_from_records(records, clock)
+    if fmt != "delta":
+        add_fields(spark, bronze_path, added)
+    bronze = bronze_from_records(records, clock, added)
     return start_batches(
         bronze,
         append_partitioned(bronze_path, checkpoint, ["jour"], fmt, files_per_day, "client_id"),
