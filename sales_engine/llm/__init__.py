@@ -12,6 +12,9 @@ Each module holds one operator on a table of documents (``doc_id``, ``text``, ``
 * ``token_counts``     tokens per document under a unigram model
 * ``mixing``           source weights by temperature
 * ``sharding``         shards of equal bytes
+* ``minhash``          fingerprints of texts, and near copies found through them
+* ``hard_negatives``   rows of another label that score almost like a positive
+* ``manifest``         one root hash for a dataset, and a proof for each row
 
 ``queries`` applies them to a folder of tables. The operators read only the columns they are
 told to read, so other columns may have any name. A result column replaces an input column of
