@@ -13,7 +13,7 @@ from sales_engine.schemas import SILVER_COLUMNS, SILVER_KEYS
 LOYALTY_THRESHOLD = 2
 
 
-def customer_daily(bronze: DataFrame, loyalty_threshold: int = LOYALTY_THRESHOLD) -> DataFrame:
+def customer_daily(bronze: DataFrame, loyalty_threshold: int = LOYALTY_THRESHOLD, main: tuple[str, str] | None = None) -> DataFrame:
     """One row per customer, day and variant of name, country and segment.
 
     Null is a key value of its own (unparseable messages form one all-null group)
@@ -25,7 +25,12 @@ def customer_daily(bronze: DataFrame, loyalty_threshold: int = LOYALTY_THRESHOLD
     One shuffle: the four measures are combined on the map side, so the hot
     account's rows shrink to one partial row per task before the exchange.
     Works on streaming input too (stateful aggregation).
+
+    ``main`` names a Bronze field and a further column for its most frequent value (see
+    ``customer_daily_with_main``).
     """
+    if main:
+        return customer_daily_with_main(bronze, *main, loyalty_threshold)
     rolled = bronze.groupBy(*SILVER_KEYS).agg(
         F.sum("quantite").alias("total_quantite"),
         money_sum(F.col("montant")).alias("total_depense"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sales_engine.operators import cleaning, gold, sales
 from sales_engine.operators.messages import classify_records, parse_sales, quarantine_rows, to_bronze, valid_records
-from sales_engine.operators.silver import customer_daily, customer_daily_with_main
+from sales_engine.operators.silver import customer_daily
 from sales_engine.schemas import EVENT_SCHEMA
 from sales_engine.sources.tables import read_bronze, read_silver, upsert_silver_days, write_silver
 from sales_engine.sources.topic import publish, read_records
@@ -49,8 +49,7 @@ def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str, *, s
     and a Silver column for its most frequent value, such as ``("canal", "canal_principal")``.
     """
     bronze = read_bronze(spark, bronze_path, table_fmt)
-    silver = customer_daily_with_main(bronze, *main) if main else customer_daily(bronze)
-    write_silver(spark, silver, silver_path, table_fmt)
+    write_silver(spark, customer_daily(bronze, main=main), silver_path, table_fmt)
     stored = read_silver(spark, silver_path, table_fmt)
     preview = gold.top_customer_days(stored)
     if show_preview:
@@ -95,15 +94,15 @@ def rows_of_changed_days(bronze: DataFrame, since) -> DataFrame:
     return bronze.join(days, bronze["jour"].eqNullSafe(days["changed_day"]), "left_semi")
 
 
-def refresh_silver_days(spark: SparkSession, bronze_path: str, silver_path: str, since, fmt: str = "parquet") -> DataFrame:
+def refresh_silver_days(spark: SparkSession, bronze_path: str, silver_path: str, since, fmt: str = "parquet", main: tuple[str, str] | None = None) -> DataFrame:
     """Recompute only the Silver days that received Bronze rows after ``since`` (for example
     the time of the last rebuild) and merge them into the day-partitioned Silver.
 
     Late sales land in old days, so those days are recomputed whole; other days keep
-    their stored rows. Returns the stored Silver read back.
+    their stored rows. Returns the stored Silver read back. ``main`` is that of ``rebuild_silver``.
     """
     bronze = read_bronze(spark, bronze_path, fmt)
-    upsert_silver_days(spark, customer_daily(rows_of_changed_days(bronze, since)), silver_path, fmt)
+    upsert_silver_days(spark, customer_daily(rows_of_changed_days(bronze, since), main=main), silver_path, fmt)
     return read_silver(spark, silver_path, fmt)
 
 

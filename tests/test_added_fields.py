@@ -5,10 +5,11 @@ import json
 from pyspark.sql import functions as F
 
 from sales_engine.operators.silver import customer_daily, customer_daily_with_main
+from sales_engine.plans.erasure import erase_customers
 from sales_engine.plans.pipelines import rebuild_silver
 from sales_engine.schemas import BRONZE_COLUMNS
 from sales_engine.sources.compaction import compact_days
-from sales_engine.sources.tables import read_bronze
+from sales_engine.sources.tables import read_bronze, read_silver, upsert_silver_days
 from sales_engine.sources.topic import read_records
 from sales_engine.streaming.ingest import ingest
 
@@ -41,9 +42,16 @@ def test_rows_before_and_after_are_one_table(spark, work):
 
     compact_days(spark, f"{work}/bronze", "2026-04-01")
     assert multiset(read_bronze(spark, f"{work}/bronze").select("client_id", "canal").collect()) == got
-    silver = rebuild_silver(spark, f"{work}/bronze", f"{work}/silver", main=("canal", "canal_principal")).silver
+    main = ("canal", "canal_principal")
+    silver = rebuild_silver(spark, f"{work}/bronze", f"{work}/silver", main=main).silver
     assert {r.client_id: r.canal_principal for r in silver.collect()} == {1: "app", 2: None, 3: "5", 4: None, None: None}
 
+    upsert_silver_days(spark, silver, f"{work}/days")
+    erase_customers(spark, spark.createDataFrame([(2,)], "client_id long"), f"{work}/bronze", f"{work}/days", main)
+    left = read_silver(spark, f"{work}/days").where("client_id is not null")
+    assert {r.client_id: r.canal_principal for r in left.collect()} == {1: "app", 3: "5", 4: None}
+    assert read_bronze(spark, f"{work}/bronze").where("canal = 'web'").count() == 1
+
 
 def test_main_value_beside_the_plain_rollup(spark):
     amounts = [0.1, 0.2, None, float("nan"), 1e13, 25.005]
