@@ -77,7 +77,8 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Pairs ``(low, high)`` of distinct ``fingerprint`` values that differ in ``max_bits`` or fewer.
 
     Each fingerprint enters about 50 cells for up to 2 bits, and about 50 times as many for each
-    two bits more.
+    two bits more. Spark takes the cells to be as small as the fingerprints, so the join names its
+    method: sent to every task, the cells would first have to fit into the driver.
     """
     cells = prints.select("fingerprint", F.expr(f"array({segment_counts('fingerprint')})").alias("cells"))
     for _ in range((max_bits + 1) // 2):
@@ -88,7 +89,7 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     high = cells.withColumnRenamed("fingerprint", "high")
     differing = F.bit_count(F.col("low").bitwiseXOR(F.col("high")))
     return (
-        low.join(high, (low["cell"] == high["cell"]) & (F.col("low") < F.col("high")) & (differing <= max_bits))
+        low.join(high.hint("merge"), (low["cell"] == high["cell"]) & (F.col("low") < F.col("high")) & (differing <= max_bits))
         .select("low", "high")
         .distinct()
     )
@@ -111,9 +112,10 @@ def near_duplicates(
     )
     low = nodes.select(F.col("fingerprint").alias("low"), F.col("node").alias("a"))
     high = nodes.select(F.col("fingerprint").alias("high"), F.col("node").alias("b"))
-    links = close_pairs(nodes, max_bits).join(low, "low").join(high, "high").select("a", "b")
+    # Both sides of these joins grow with the documents, and the stored ones are larger than their files.
+    links = close_pairs(nodes, max_bits).join(low.hint("merge"), "low").join(high.hint("merge"), "high").select("a", "b")
     classes = (
-        nodes.join(connected_components(links), "node", "left")
+        nodes.join(connected_components(links).hint("merge"), "node", "left")
         .select(F.col("fingerprint").alias("print"), F.coalesce("component", "node").alias("component_id"))
     )
     return rows.join(classes, rows["fingerprint"] == classes["print"], "left").drop("print")
