@@ -20,7 +20,8 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     else:
         pairs = links
     least = pairs.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-    joined = pairs.join(least, "a")
+    # Links take far more room in memory than in their files, so they are never sent to every task.
+    joined = pairs.join(least.hint("merge"), "a")
     if larger:
         moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
