@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sales_engine.functions import numeric
 from sales_engine.functions.money import exact_parts
 from sales_engine.session import path_exists
-from sales_engine.sources.tables import read_silver, upsert_silver_days
+from sales_engine.sources.tables import read_silver, rows_of_days, upsert_silver_days
 
 GROUPS = ["pays", "client_nom", "segment"]
 MEASURES = ["n_days", "n_spends", "exact", "rest"]
@@ -42,7 +42,7 @@ def refresh(spark: SparkSession, silver: DataFrame, silver_path: str, gold_path:
     if not path_exists(spark, f"{changes}/_SUCCESS"):
         stored = read_silver(spark, silver_path)
         days = silver.select(F.col("jour").alias("day")).distinct()
-        replaced = stored.join(days, stored["jour"].eqNullSafe(days["day"]), "left_semi")
+        replaced = rows_of_days(stored, days)
         both = _summed(signed(silver, 1).unionByName(signed(replaced, -1)), GROUPS)
         both.where(" or ".join(f"{name} <> 0" for name in MEASURES)).write.mode("overwrite").parquet(changes)
     upsert_silver_days(spark, silver, silver_path)

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from sales_engine.operators.messages import bronze_from_records
-from sales_engine.plans import jobs
+from sales_engine.plans import jobs, mending
 from sales_engine.plans.mending import mend_bronze
 from sales_engine.sources.tables import read_bronze
 
@@ -36,3 +36,23 @@ def test_counts_agree_after_mending(spark, sf0001, work):
     again = mend_bronze(spark, records, path)
     assert again.where("n_added > 0 or n_removed > 0").count() == 0
     assert {r[0] for r in read_bronze(spark, path).select(F.input_file_name()).distinct().collect()} == after
+
+
+def test_tasks_do_not_grow_with_the_rows(spark, sf0001, work, monkeypatch):
+    records, path = jobs.records(spark, sf0001), f"{work}/bronze"
+    stored = bronze_from_records(records.where("offset % 10 != 3")).withColumn("jour", F.nullif("jour", F.lit("")))
+    stored.write.partitionBy("jour").parquet(path)
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    own = {name: spark.conf.get(name) for name in settings}
+    monkeypatch.setattr(mending, "PARTITION_ROWS", 200, raising=False)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        report = mend_bronze(spark, records, path)
+        # One file for each partition in which the sales were counted.
+        assert len(report.inputFiles()) >= records.count() // 200
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    finally:
+        for name, value in own.items():
+            spark.conf.set(name, value)
+    assert read_bronze(spark, path).count() == records.count()
