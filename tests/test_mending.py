@@ -9,7 +9,7 @@ from sales_engine.plans import jobs, mending
 from sales_engine.plans.mending import mend_bronze
 from sales_engine.sources.tables import read_bronze
 
-from helpers import multiset
+from helpers import multiset, records_from_texts
 
 
 def test_counts_agree_after_mending(spark, sf0001, work):
@@ -56,3 +56,44 @@ def test_tasks_do_not_grow_with_the_rows(spark, sf0001, work, monkeypatch):
         for name, value in own.items():
             spark.conf.set(name, value)
     assert read_bronze(spark, path).count() == records.count()
+
+
+def test_only_sales_that_disagree_are_kept(spark):
+    # Made-up payloads: unreadable ones, an amount that is no number, and a sale.
+    texts = [None, "broken", '{"montant": NaN}', '{"vente_id": 1, "timestamp": "2026-03-02T10:00:00"}']
+    topic = bronze_from_records(records_from_texts(spark, [text for text in texts for _ in range(3)]))
+    bronze = bronze_from_records(records_from_texts(spark, [*texts[:2] * 3, *texts[2:] * 2, texts[2]]))
+    found = mending.count_differences(topic, bronze).collect()
+    assert [(r.vente_id, r.jour, r.n_topic, r.n_bronze) for r in found] == [(1, "2026-03-02", 3, 2)]
+    assert mending.count_differences(topic, topic).count() == 0
+
+
+def test_odd_rows_are_mended(spark, work):
+    # Made-up payloads: unreadable ones are null sales without a day.
+    sale = '{"vente_id": %d, "timestamp": "2026-03-0%dT10:00:00"}'
+    records = records_from_texts(spark, [None, "broken", sale % (1, 2), sale % (1, 2), sale % (2, 3), sale % (4, 5)])
+
+    def rows(texts, time):
+        return bronze_from_records(records_from_texts(spark, texts), F.lit(time).cast("timestamp"))
+
+    landed = [None, sale % (1, 2), sale % (2, 3), sale % (3, 3)]
+    stored = rows(landed, "2026-03-10").unionByName(rows([*landed, None, None], "2026-03-11"))
+    # From before the first record, and without an ingestion time: both stay.
+    stored = stored.unionByName(rows([None, sale % (2, 3)], "2026-01-01")).unionByName(rows([sale % (2, 3), sale % (7, 7)], None))
+    stored.write.partitionBy("jour").parquet(f"{work}/bronze")
+
+    report = mend_bronze(spark, records, f"{work}/bronze")
+    assert multiset(report.collect()) == multiset([
+        (None, 2, 4, 0, 2), ("2026-03-02", 2, 2, 0, 0), ("2026-03-03", 1, 4, 0, 3), ("2026-03-05", 1, 0, 1, 0),
+    ])
+    after = read_bronze(spark, f"{work}/bronze").select("vente_id", F.date_format("date_ingestion", "MM-dd")).where("vente_id is null or vente_id < 4")
+    assert multiset(after.collect()) == multiset([
+        (None, "03-10"), (None, "03-11"), (None, "01-01"), (1, "03-10"), (1, "03-11"), (2, "03-10"), (2, "01-01"), (2, None),
+    ])
+
+
+def test_nothing_to_mend(spark, work):
+    empty = records_from_texts(spark, ["{}"]).limit(0)
+    bronze_from_records(records_from_texts(spark, ["{}"])).write.partitionBy("jour").parquet(f"{work}/bronze")
+    assert mend_bronze(spark, empty, f"{work}/bronze").collect() == []
+    assert read_bronze(spark, f"{work}/bronze").count() == 1
