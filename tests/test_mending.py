@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sales_engine.operators.messages import bronze_from_records
 from sales_engine.plans import jobs, mending
 from sales_engine.plans.mending import mend_bronze
+from sales_engine.schemas import SALE_COLUMNS
 from sales_engine.sources.tables import read_bronze
 
 from helpers import multiset, records_from_texts
@@ -97,3 +98,14 @@ def test_nothing_to_mend(spark, work):
     bronze_from_records(records_from_texts(spark, ["{}"])).write.partitionBy("jour").parquet(f"{work}/bronze")
     assert mend_bronze(spark, empty, f"{work}/bronze").collect() == []
     assert read_bronze(spark, f"{work}/bronze").count() == 1
+
+
+def test_stored_rows_are_searched_for_surplus_once(spark, sf0001, work):
+    jobs.bronze(spark, sf0001).withColumn("jour", F.nullif("jour", F.lit(""))).write.partitionBy("jour").parquet(f"{work}/bronze")
+    rows = read_bronze(spark, f"{work}/bronze")
+    surplus = rows.where("quantite = 3").select(*SALE_COLUMNS).distinct().withColumn("n_surplus", F.lit(1))
+    surplus.write.parquet(f"{work}/surplus")
+    marked = mending.with_surplus(rows, spark.read.parquet(f"{work}/surplus"), F.col("jour") > "2026-03-01")
+    plan = marked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and plan.count("Relation ") == 2 and marked.count() == rows.count()
+    assert marked.where("n_surplus is not null").count() == rows.where("quantite = 3 and jour > '2026-03-01'").count() > 0
