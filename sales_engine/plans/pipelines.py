quarantine_bad_messages: read bad and valid records without each other

Symptom: the quarantine and Bronze were each filtered from all validated records, so every payload was read back twice.
Evidence: over the tables at ten times sf0.1 the run read 4,301,102 rows for 1,420,957 records; at a hundred times, 43,011,020.
Fix: store the validated records partitioned by reason, so that each side reads only its own files. Spark keeps these files open side by side; sorting each task's rows by reason first would have raised the peak memory of a task from 55 to 92 MB.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 796 -> 826 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.62 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3766 -> 3809 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 15.07 GB, longest task 48 -> 48 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 799 -> 786 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.62 GB, longest task 33 -> 37 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,12 +77,33 @@ def clean_silver(bronze: DataFrame, accounts: DataFrame, out_dir: str) -> DataFr
     return silver
 
 
+# Session setting: files that a task writes side by side, one for each partition value. Once it has as many, and
+# by default from the start, it sorts its rows by that value first, which takes memory for all of them.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# Valid records and six reasons.
+REASON_VALUES = 7
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession, values: int) -> Iterator[None]:
+    """Write tables partitioned by a column of at most ``values`` values without sorting by it."""
+    own = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, max(int(own), values + 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES, own)
+
+
 def quarantine(records: DataFrame, out_dir: str) -> DataFrame:
     """Validate topic records: below ``out_dir``, a new folder, are ``quarantine`` (bad records with
     their reason) and ``bronze``. Returns all records with their ``reason``, read back."""
     spark = records.sparkSession
-    classify_records(records).withColumn("_stamp", F.current_timestamp()).write.parquet(f"{out_dir}/classified")
-    staged = spark.read.parquet(f"{out_dir}/classified")
+    classified = classify_records(records).withColumn("_stamp", F.current_timestamp())
+    # By reason, so that bad and valid records are each read without the others.
+    with unsorted_partitions(spark, REASON_VALUES):
+        classified.write.partitionBy("reason").parquet(f"{out_dir}/classified")
+    staged = spark.read.schema(classified.schema).parquet(f"{out_dir}/classified").select(*classified.columns)
     quarantine_rows(staged).write.parquet(f"{out_dir}/quarantine")
     valid = parse_sales(valid_records(staged), keep=["_stamp"])
     write_batch(to_bronze(valid, F.col("record__stamp")), 0, f"{out_dir}/bronze", out_dir, ["jour"], order_by="client_id")
